@@ -24,24 +24,23 @@ def uniform(doc_id: Column | str, seed: int) -> Column:
 def poisson_draw(u: Column, mean: float) -> Column:
     """The Poisson(mean) quantile of u: the smallest m with CDF(m) > u.
 
-    The CDF is tabulated until its tail is below 1e-16, so the expression is a
-    short CASE over constants.
+    The CDF is tabulated until the next probability is below 1e-17, so the
+    expression is a short, flat CASE over constants.
     """
     if mean <= 0:
         return F.lit(0)
-    cdf, pmf, m = [], math.exp(-mean), 0
-    total = 0.0
+    cdf, pmf, total, m = [], math.exp(-mean), 0.0, 0
     while True:
         total += pmf
         cdf.append(total)
-        if 1.0 - total < 1e-16 or m > 10_000:
-            break
         m += 1
         pmf *= mean / m
-    expr = F.lit(len(cdf))
-    for k in range(len(cdf) - 1, -1, -1):
-        expr = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(expr)
-    return expr
+        if m > mean and pmf < 1e-17:
+            break
+    expr = F.when(u < F.lit(cdf[0]), F.lit(0))
+    for k in range(1, len(cdf)):
+        expr = expr.when(u < F.lit(cdf[k]), F.lit(k))
+    return expr.otherwise(F.lit(len(cdf)))
 
 
 def sample_with_replacement(docs: DataFrame, fraction: float, seed: int = 1) -> DataFrame:
