@@ -24,9 +24,10 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if math.isinf(v):
-            return v
-        return round(v, digits) + 0.0
+        if math.isinf(v) or v == 0.0:
+            return v + 0.0
+        # Significant digits, so sums in a different order still compare equal.
+        return round(v, digits - 1 - int(math.floor(math.log10(abs(v))))) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
