@@ -301,3 +301,39 @@ def build_wordclouds(spark: SparkSession, base_dir: str) -> DataFrame:
 BUILD_WORDCLOUDS_SQL = (_top_words_sql(100, 0.5)
                         + f"SELECT category, c.n_docs, term, n, rank, weight FROM ({_WEIGHT_SQL.format(k=100)}) "
                         + "JOIN (SELECT category, n_docs FROM counts) c USING (category)")
+
+
+# ---------------------------------------------------------------------------
+# Approximate statistics
+
+
+def approx_vocabulary_size(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """category, n_terms: HyperLogLog estimates of the distinct terms per
+    category, and a row with a null category for the whole corpus.
+
+    With a relative standard deviation of 1%, a 5% error is five deviations
+    away; the sketches merge map-side, so a large category costs no more than
+    a small one.
+    """
+    doc_terms = corpus_of(spark, base_dir).doc_terms
+    return (doc_terms.rollup("category").agg(F.approx_count_distinct("term", rsd).alias("n_terms"))
+                     .select("category", F.col("n_terms").cast("bigint")))
+
+
+APPROX_VOCABULARY_SIZE_EXACT_SQL = f"""WITH {SQL_LABELED_TERMS}
+SELECT category, count(DISTINCT term)::BIGINT AS n_terms FROM dt GROUP BY ROLLUP (category)"""
+
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_document_length_quantiles(spark: SparkSession, base_dir: str,
+                                     accuracy: int = 10_000) -> DataFrame:
+    """category, q, length: approximate 0.5, 0.9 and 0.99 quantiles of article
+    length in tokens per category (rank error at most n / accuracy)."""
+    lc = corpus_of(spark, base_dir)
+    lengths = C.with_token_array(lc.corpus, ["doc_id", "category"]).select(
+        "category", F.size("tokens").cast("bigint").alias("length"))
+    qs = F.array(*[F.lit(q) for q in QUANTILES])
+    per = lengths.groupBy("category").agg(F.percentile_approx("length", qs, accuracy).alias("_v"))
+    return per.select("category", F.posexplode("_v").alias("_i", "length")).select(
+        "category", F.element_at(qs, F.col("_i") + 1).alias("q"), F.col("length").cast("bigint"))
