@@ -87,3 +87,41 @@ def test_encode_fails_on_unknown(spark):
     assert T.encode_fixed(corpus.limit(1).withColumn("category", F.lit(" A\r")), fixed).first().label == 0.0
     with pytest.raises(Exception):
         T.encode_fixed(corpus, fixed).collect()
+
+
+def test_approx_vocabulary_within_five_percent(spark, sf001):
+    from oracle import duck
+    got = {r.category: r.n_terms for r in T.approx_vocabulary_size(spark, sf001).collect()}
+    exact = dict(duck(sf001).sql(T.APPROX_VOCABULARY_SIZE_EXACT_SQL).fetchall())
+    assert got.keys() == exact.keys()
+    for cat, n in exact.items():
+        assert abs(got[cat] - n) <= 0.05 * n
+
+
+def test_length_quantiles_rise(spark, sf001):
+    rows = {}
+    for r in T.approx_document_length_quantiles(spark, sf001).collect():
+        rows.setdefault(r.category, []).append((r.q, r.length))
+    assert rows
+    for pts in rows.values():
+        lengths = [length for _, length in sorted(pts)]
+        assert [q for q, _ in sorted(pts)] == [0.5, 0.9, 0.99]
+        assert lengths == sorted(lengths)
+
+
+def test_ordered_index_matches_sort(spark):
+    from doclens.operators.ranking import ordered_index
+    import random
+    rnd = random.Random(5)
+    # Made-up terms and frequencies with many ties in the frequency.
+    rows = [(f"{rnd.choice('abc')}{rnd.choice('xyz')}{i:04d}", rnd.choice([1, 1, 1, 2, 3]), rnd.choice([0, 1]))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "term string, df long, g int")
+    from pyspark.sql import functions as F
+    got = {r.term: r.idx for r in ordered_index(df, [F.col("df"), F.substring("term", 1, 1)], [F.col("term")]).collect()}
+    want = {t: i for i, (t, _, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert got == want
+    grouped = ordered_index(df, [F.col("df")], [F.col("term")], group=["g"]).collect()
+    for g in (0, 1):
+        sub = sorted((r for r in rows if r[2] == g), key=lambda r: (r[1], r[0]))
+        assert {r.term: r.idx for r in grouped if r.g == g} == {t: i for i, (t, _, _) in enumerate(sub)}
