@@ -59,9 +59,13 @@ def stream_article_feed(spark: SparkSession, source: str, articles: DataFrame, s
     store = ArticleStore(spark, store_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        store.apply(batch, initial=articles, version=batch_id + 1)
+        # The batch feeds three writes (snapshot, quarantine, ledger): keep it once.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                store.apply(batch, initial=articles, version=batch_id + 1)
+        finally:
+            batch.unpersist()
 
     writer = feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(upsert)
     return _run(writer, checkpoint, available_now)
