@@ -85,7 +85,8 @@ def step(features: DataFrame, keys: DataFrame, v_size: int | None = None) -> Dat
     """One Lloyd step: centres from the current keys, then every article of
     ``keys`` (doc_id, cluster) reassigned."""
     sizes = cluster_sizes(keys)
-    wide = wide_centres(features, keys, sizes)
+    # Checkpointed once: the centre norms and the assignment join both read it.
+    wide = cut_lineage(wide_centres(features, keys, sizes))
     return assign(features, keys, wide, sorted(sizes), v_size)
 
 
@@ -100,7 +101,7 @@ def sampled_step(features: DataFrame, keys: DataFrame, sample: DataFrame,
     rows = features.join(sample_keys, "doc_id")
     aggs = [(F.sum(F.when(F.col("cluster") == k, F.col("tf")).otherwise(0)) / F.lit(float(sizes[k])))
             .alias(_col(k)) for k in ids]
-    wide = rows.groupBy("term_id").agg(*aggs)
+    wide = cut_lineage(rows.groupBy("term_id").agg(*aggs))
     return assign(features, keys, wide, ids, v_size)
 
 
