@@ -67,6 +67,7 @@ def test_merge_rule_and_idempotence(spark):
 
 
 def test_ingest_job_resumes_and_quarantines(spark, tmp_dir):
+    # Made-up articles and feed lines: two drops touching one article, and one bad line.
     arts = spark.createDataFrame([(1, "old", "old", "A")], "doc_id long, title string, text string, category string")
     feed = _lines(spark, [("d1", 1, T0, "1\tone\tx\tB"), ("d2", 1, T0 + dt.timedelta(1), "1\ttwo\tx\tC"),
                           ("d2", 2, T0, "2\t\t")])
@@ -87,6 +88,7 @@ def _write_drops(spark, folder, rows, name):
 
 
 def test_streams_restart_without_loss_or_duplicates(spark, tmp_dir):
+    # Made-up feed drops written by the test as files for the stream source.
     src = os.path.join(tmp_dir, "src")
     arts = spark.createDataFrame([(5, "t", "x", "A")], "doc_id long, title string, text string, category string")
     first = [("d1", 1, T0, "1\ta\tb\tSport"), ("d1", 2, T0, "2\ta\tb\tSport"), ("d1", 3, T0, "3\ta\tb")]
