@@ -14,17 +14,31 @@ from pyspark.sql import functions as F
 from doclens.functions.text import hash_bucket
 from doclens.operators import corpus as C
 from doclens.operators import vocabulary as V
+from doclens.session import broadcast_if_small
 
 
-def known_term_counts(doc_terms: DataFrame, vocab: DataFrame) -> DataFrame:
+# Rough in-memory size of one vocabulary row, for the broadcast size check.
+BYTES_PER_TERM = 64
+
+
+def _vocab_side(vocab: DataFrame, v_size: int | None) -> DataFrame:
+    """The vocabulary as a join side: broadcast while its known size is small;
+    otherwise a shuffle join whose hot terms adaptive execution splits."""
+    if v_size is None:
+        return vocab
+    return broadcast_if_small(vocab, v_size * BYTES_PER_TERM)
+
+
+def known_term_counts(doc_terms: DataFrame, vocab: DataFrame, v_size: int | None = None) -> DataFrame:
     """doc_id, term_id, tf of the terms found in ``vocab`` (term, term_id)."""
-    return doc_terms.join(vocab.select("term", "term_id"), "term").select("doc_id", "term_id", "tf")
+    side = _vocab_side(vocab.select("term", "term_id"), v_size)
+    return doc_terms.join(side, "term").select("doc_id", "term_id", "tf")
 
 
-def unseen_term_counts(articles: DataFrame, vocab: DataFrame) -> DataFrame:
+def unseen_term_counts(articles: DataFrame, vocab: DataFrame, v_size: int | None = None) -> DataFrame:
     """Counts of unlabeled articles' tokens against a fitted vocabulary;
     unknown terms are dropped."""
-    return known_term_counts(C.doc_term_counts(C.unlabeled_articles(articles)), vocab)
+    return known_term_counts(C.doc_term_counts(C.unlabeled_articles(articles)), vocab, v_size)
 
 
 def sparse_rows(features: DataFrame, docs: DataFrame, key: str = "term_id",
@@ -57,9 +71,10 @@ def hashed_term_counts(doc_terms: DataFrame, width: int = 1000) -> DataFrame:
                      .groupBy("doc_id", "bucket").agg(F.sum("tf").cast("bigint").alias("tf")))
 
 
-def tfidf(doc_terms: DataFrame, ranked: DataFrame, n_docs: int, min_doc_freq: int = 3) -> DataFrame:
+def tfidf(doc_terms: DataFrame, ranked: DataFrame, n_docs: int, min_doc_freq: int = 3,
+          v_size: int | None = None) -> DataFrame:
     """doc_id, term_id, value = tf * idf with idf 0 below ``min_doc_freq``."""
-    weights = ranked.select("term", "term_id", V.idf_column(n_docs, min_doc_freq).alias("idf"))
+    weights = _vocab_side(ranked.select("term", "term_id", V.idf_column(n_docs, min_doc_freq).alias("idf")), v_size)
     return (doc_terms.join(weights, "term")
                      .select("doc_id", "term_id", (F.col("tf") * F.col("idf")).alias("value")))
 

@@ -42,7 +42,7 @@ FROM lab l JOIN labels b USING (category) LEFT JOIN vec USING (doc_id)"""
 def vectorize_unseen(spark: SparkSession, base_dir: str) -> DataFrame:
     """doc_id, term_id, tf of unlabeled articles over the labeled vocabulary."""
     lc = corpus_of(spark, base_dir)
-    return FT.unseen_term_counts(lc.articles, lc.ranked)
+    return FT.unseen_term_counts(lc.articles, lc.ranked, lc.v_size)
 
 
 SQL_UNSEEN = f"""
@@ -76,7 +76,7 @@ FROM dt JOIN b USING (term) JOIN labels l USING (category) GROUP BY ALL"""
 def tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     """doc_id, term_id, value = tf * idf, idf 0 for terms in fewer than 3 articles."""
     lc = corpus_of(spark, base_dir)
-    return FT.tfidf(lc.doc_terms, lc.ranked, lc.n_docs, 3)
+    return FT.tfidf(lc.doc_terms, lc.ranked, lc.n_docs, 3, lc.v_size)
 
 
 TFIDF_SQL = f"""WITH {SQL_LABELED_TERMS}

@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclens.operators import corpus as C
+from doclens.operators import features as FT
 from doclens.operators import vocabulary as V
 from doclens.operators import wordcloud as W
-from doclens.session import broadcast_if_small
-
-# Rough in-memory size of one vocabulary row (term string and ids), used to
-# decide whether a dictionary can be broadcast.
-BYTES_PER_TERM = 64
 
 TABLES = ("articles", "feed_lines", "section_codes", "prediction_sets", "svm_scores",
           "word_vectors", "sparse_points")
@@ -71,15 +67,9 @@ class LabeledCorpus:
         return W.category_counts(self.corpus)
 
     def term_features(self) -> DataFrame:
-        """doc_id, term_id, tf for labeled articles.
-
-        The vocabulary is broadcast while it is small enough; beyond that the
-        join shuffles on term and adaptive execution splits the partitions of
-        very common terms.
-        """
-        vocab = broadcast_if_small(self.ranked.select("term", "term_id"),
-                                   self.v_size * BYTES_PER_TERM)
-        return self.doc_terms.join(vocab, "term").select("doc_id", "term_id", "tf")
+        """doc_id, term_id, tf for labeled articles (the vocabulary join is
+        broadcast while the vocabulary is small)."""
+        return FT.known_term_counts(self.doc_terms, self.ranked, self.v_size)
 
     def doc_labels(self) -> DataFrame:
         """doc_id, label (int) of every distinct labeled article."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from doclens.functions.text import trim_control
 from doclens.operators import corpus as C
+from doclens.operators import features as FT
 from doclens.operators import vocabulary as V
 from doclens.operators import wordcloud as W
 from doclens.plans.tables import LabeledCorpus, corpus_of, read_table
@@ -133,7 +134,7 @@ def corpus_without_stopwords(lc: LabeledCorpus, p: float = 0.03) -> DataFrame:
     order per article. Articles left empty keep an empty array.
     """
     stop = V.corpus_stopwords(lc.ranked, lc.v_size, p).select(F.col("term").alias("token"))
-    stop = broadcast_if_small(stop, int(lc.v_size * p) * 64)
+    stop = broadcast_if_small(stop, int(lc.v_size * p) * FT.BYTES_PER_TERM)
     arr = C.with_token_array(lc.corpus, ["doc_id", "category"])
     rows = (arr.select("doc_id", F.posexplode_outer("tokens").alias("pos", "token"))
                .filter(F.col("token").isNotNull())
