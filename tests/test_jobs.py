@@ -37,3 +37,30 @@ def test_cloud_and_evaluation_jobs(spark, sf0001, tmp_dir):
                                    "--sections", f"{sf0001}/section_codes.parquet", "--output", ev])
     assert spark.read.parquet(os.path.join(ev, "metrics")).count() > 0
     assert spark.read.text(os.path.join(ev, "roc.json")).count() > 0
+
+
+def test_feed_and_model_jobs(spark, sf0001, tmp_dir):
+    from doclens.jobs import (kmeans_until_stable, score_feed_articles, stream_article_feed,
+                              svm_binary_vs_multiclass)
+    arts, feed = f"{sf0001}/articles.parquet", f"{sf0001}/feed_lines.parquet"
+    scored = os.path.join(tmp_dir, "scored")
+    score_feed_articles.main(["--feed", feed, "--articles", arts, "--store", os.path.join(tmp_dir, "store"),
+                              "--output", scored])
+    preds = spark.read.parquet(os.path.join(scored, "predictions"))
+    assert preds.count() == preds.select("doc_id").distinct().count() > 0
+    stream_article_feed.main(["--source", f"{sf0001}/feed_lines.parque[t]", "--articles", arts,
+                              "--store", os.path.join(tmp_dir, "store2"), "--checkpoint", os.path.join(tmp_dir, "ck")])
+    from doclens.sources.store import ArticleStore
+    a = ArticleStore(spark, os.path.join(tmp_dir, "store")).articles()
+    b = ArticleStore(spark, os.path.join(tmp_dir, "store2")).articles()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    km = os.path.join(tmp_dir, "km")
+    kmeans_until_stable.main(["--articles", arts, "--state", os.path.join(tmp_dir, "state"), "--output", km,
+                              "--max-steps", "3"])
+    assert spark.read.parquet(os.path.join(km, "assignment")).select("steps").first()[0] <= 3
+    cmp_dir = os.path.join(tmp_dir, "cmp")
+    svm_binary_vs_multiclass.main(["--points", f"{sf0001}/sparse_points.parquet", "--output", cmp_dir,
+                                   "--iterations", "5"])
+    rows = spark.read.parquet(os.path.join(cmp_dir, "comparison")).collect()
+    assert sorted(r.model for r in rows) == ["binary", "one_vs_rest"]
+    assert abs(rows[0].accuracy - rows[1].accuracy) <= 1e-9
