@@ -71,6 +71,19 @@ class LabeledCorpus:
         broadcast while the vocabulary is small)."""
         return FT.known_term_counts(self.doc_terms, self.ranked, self.v_size)
 
+    def subset(self, ids: DataFrame) -> "LabeledCorpus":
+        """The articles in ``ids`` (doc_id) with this corpus's fitted label
+        dictionary and vocabulary, e.g. the training side of a split. Article
+        counts (N) are those of the subset."""
+        sub = LabeledCorpus(self.articles)
+        sub.corpus = self.corpus.join(ids.select("doc_id"), "doc_id", "left_semi")
+        fitted = {"doc_terms": self.doc_terms.join(ids.select("doc_id"), "doc_id", "left_semi"),
+                  "ranked": self.ranked, "v_size": self.v_size, "labels": self.labels,
+                  "n_classes": self.n_classes}
+        # Setting a cached property's value stores it in place of computing it.
+        sub.__dict__.update(fitted)
+        return sub
+
     def doc_labels(self) -> DataFrame:
         """doc_id, label (int) of every distinct labeled article."""
         return (self.corpus.select("doc_id", "category")
