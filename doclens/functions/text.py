@@ -58,7 +58,8 @@ def hash_bucket(term: Column | str, width: int) -> Column:
 def strip_trailing_tabs(line: Column | str) -> Column:
     """The line without its trailing tab characters."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(line, "\t+$", "")
+    # \z is the absolute end: $ would also match before a final carriage return.
+    return F.regexp_replace(line, "\t+\\z", "")
 
 
 def split_fields(line: Column | str) -> Column:
@@ -69,7 +70,7 @@ def split_fields(line: Column | str) -> Column:
 
 def decimal_id(field: Column) -> Column:
     """A field read as a decimal id if it is 1 to 18 ASCII digits, else null."""
-    return F.when(field.rlike("^[0-9]{1,18}$"), field.cast("bigint"))
+    return F.when(field.rlike("\\A[0-9]{1,18}\\z"), field.cast("bigint"))
 
 
 def trim_control(col: Column | str) -> Column:

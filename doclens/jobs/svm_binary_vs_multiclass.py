@@ -24,7 +24,7 @@ def run(spark, lines, output: str, iterations: int = 100, seed: int = 11):
     pairs = TF.with_width(TF.parse_libsvm(lines))
     width = pairs.select("width").first()
     width = 0 if width is None else int(width[0])
-    body = F.regexp_replace("line", " +$", "")
+    body = F.regexp_replace("line", " +\\z", "")
     labels = lines.filter(body != "").select(F.col("line_no").alias("doc_id"),
                                              F.split(body, " ")[0].cast("double").alias("label"))
     feats = pairs.select(F.col("line_no").alias("doc_id"), F.col("feature_id").alias("fid"), F.col("value").alias("x"))

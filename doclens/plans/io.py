@@ -41,7 +41,7 @@ def write_prediction_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     TF.write_pair_files(lines, out)
     return spark.read.text(out, wholetext=True).select(
         F.col("set_no").cast("int"),
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "line")
+        F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n")).alias("pos", "line")
     ).select("set_no", (F.col("pos") + 1).cast("long").alias("line_number"), "line")
 
 

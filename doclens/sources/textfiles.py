@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 def parse_libsvm(lines: DataFrame, line_col: str = "line", id_col: str = "line_no") -> DataFrame:
     """line_no, label, feature_id (0-based), value for every pair of every
     non-empty line. A trailing space is ignored."""
-    body = F.regexp_replace(F.col(line_col), " +$", "")
+    body = F.regexp_replace(F.col(line_col), " +\\z", "")
     parts = lines.select(id_col, F.split(body, " ").alias("_p")).filter(F.col("_p")[0] != "")
     pairs = parts.select(id_col, F.col("_p")[0].cast("double").alias("label"),
                          F.explode(F.slice("_p", 2, 1 << 30)).alias("_kv"))
@@ -105,7 +105,7 @@ def read_pair_files(spark: SparkSession, path: str, set_col: str = "set_no") ->
     :func:`write_pair_files`. Each file is read whole so that line numbers are
     exact; a line that is not two tab-separated numbers fails the read."""
     files = spark.read.text(path, wholetext=True)
-    lines = files.select(set_col, F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
+    lines = files.select(set_col, F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n"))
                                    .alias("pos", "line"))
     parts = F.split("line", "\t")
     first, second = parts[0].try_cast("double"), parts[1].try_cast("double")
@@ -130,7 +130,7 @@ def read_text_report(spark: SparkSession, path: str) -> DataFrame:
     """line_number, line of a report written by :func:`write_text_report`
     (appended runs follow each other in file order)."""
     files = spark.read.text(path, wholetext=True).withColumn("_f", F.input_file_name())
-    lines = files.select("_f", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
+    lines = files.select("_f", F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n"))
                          .alias("pos", "line"))
     from pyspark.sql import Window
     w = Window.orderBy("_f", "pos")

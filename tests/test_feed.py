@@ -106,3 +106,12 @@ def test_streams_restart_without_loss_or_duplicates(spark, tmp_dir):
     assert got == {1: ("z", "News"), 2: ("a", "Sport"), 3: ("a", None), 5: ("t", "A")}
     counts = {r.category: r.n_lines for r in S.published_counts(spark, counts_dir).collect()}
     assert counts == {"Sport": 2, "News": 1}
+
+
+def test_line_end_edge_cases(spark):
+    # Made-up lines: a carriage return after the last tab, and an id with a carriage return.
+    feed = _lines(spark, [("d1", 1, T0, "1\ta\tb\t\r"), ("d1", 2, T0, "123\r\tx\ty")])
+    lab = {r.line_no: r.category for r in FD.labeled_lines(feed).collect()}
+    assert lab == {1: "\r"}
+    unl = {r.line_no: r.doc_id for r in FD.unlabeled_lines(feed).collect()}
+    assert unl == {2: None}
