@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclens.llm import decontamination, language, mixing, personal_data, quality, toxicity, url_filter
+from doclens.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, toxicity, url_filter
 
 #: Crawl rules: no English pages of example.com but those of its main host, no Spanish or French pages of .net.
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -79,3 +79,8 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 85 %, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), percent=85)
