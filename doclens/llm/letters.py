@@ -141,11 +141,13 @@ def fit_backoff(counts: Table, discount: float = 0.75) -> BackoffModel:
 COUNT_SCHEMA = "class int, key long, n double"
 
 
-def class_counts(labelled: DataFrame, words: bool = False) -> DataFrame:
+def class_counts(labelled: DataFrame, words: bool = False, letters: np.ndarray = ALPHANUMERIC,
+                 types: bool = False) -> DataFrame:
     """class, key, n: how often each letter n-gram, or each whole word, occurs in each class.
 
     ``labelled`` has text and class (int, not null). Tasks count their own batches before
-    anything is shuffled. Keys are packed n-grams, or word fingerprints if ``words``.
+    anything is shuffled. Keys are packed n-grams, or word fingerprints if ``words``. With
+    ``types`` a word counts once for each block of text, however often it occurs there.
     """
     def count(batches):
         for batch in batches:
@@ -153,8 +155,10 @@ def class_counts(labelled: DataFrame, words: bool = False) -> DataFrame:
             for number in np.unique(classes):
                 texts = batch.column("text").filter(pa.array(classes == number))
                 for part in blocks(texts):
-                    found = split_words(part, ALPHANUMERIC)
+                    found = split_words(part, letters)
                     keys, first, n = np.unique(found.hashes, return_index=True, return_counts=True)
+                    if types:
+                        n = np.ones_like(n)
                     if not words:
                         packed, lengths, word = packed_letters(found.data, found.starts[first], found.ends[first])
                         table = count_grams(packed, lengths, n[word][:, None].astype(float))

@@ -134,13 +134,14 @@ def _link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
-    r"""doc_id, n_shingles, component_id and kept for each row of documents (doc_id, text).
+    r"""doc_id, n_shingles, component_id, kept and text_key for each row of documents (doc_id, text).
 
     Words are ``[^\x20\x09-\x0D]+`` with A-Z lower-cased; a document's set holds its distinct
     runs of five words, or its whole sequence if it is shorter. Two documents are linked if
     their sets' Jaccard similarity is ``percent`` / 100 or more. component_id is the smallest
     doc_id that links lead to, and ``kept`` marks the document that has it. Null and empty
-    texts have no set and are linked with nothing.
+    texts have no set and are linked with nothing. text_key, a hash of the text, tells apart
+    different texts that share a doc_id.
     """
     groups = sub_keys(percent)
 
@@ -171,6 +172,6 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         labelled = labelled.join(lowest, "root")
     else:
         labelled = labelled.withColumnRenamed("lowest", "component_id")
-    return (rows.select("doc_id", "n_shingles", "set_id").join(labelled.select("set_id", "component_id"), "set_id", "left")
+    return (rows.select("doc_id", "n_shingles", "set_id", F.col("first.text_key").alias("text_key")).join(labelled.select("set_id", "component_id"), "set_id", "left")
                 .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-                .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+                .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"))

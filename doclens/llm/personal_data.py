@@ -153,7 +153,7 @@ def _found(text: str | None) -> list[dict]:
 
 @F.arrow_udf(T.StringType())
 def _redacted(texts: pa.Array) -> pa.Array:
-    return pa.array((text and redact(text) for text in map(pa.Scalar.as_py, texts)), pa.string())
+    return pa.array((text and redact(text) for text in (value.as_py() for value in texts)), pa.string())
 
 
 def personal_data(text: Column) -> Column:

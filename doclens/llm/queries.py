@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclens.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, toxicity, url_filter
+from doclens.llm import decontamination, language, language_model, mixing, near_duplicates, personal_data, quality, toxicity, url_filter
 
 #: Crawl rules: no English pages of example.com but those of its main host, no Spanish or French pages of .net.
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -83,4 +83,14 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, at a similarity of 85 %, and whether it is the one to keep."""
-    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), percent=85)
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), percent=85).drop("text_key")
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; every tenth fold is held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", fold(F.col("doc_id"), 10) == 0)
+    model = language_model.fit_language_model(docs.filter("NOT held_out"))
+    scored = language_model.score_texts(docs, model, keep=("doc_id", "held_out"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
