@@ -30,6 +30,8 @@ SHINGLE = 5
 ROWS = 4
 #: Chance to miss a link of just the required similarity.
 MISS = 1e-4
+#: Bytes of shingle sets up to which they are broadcast.
+MOST_BROADCAST = 32 << 20
 
 _SKETCH = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
                         T.StructField("keys", T.ArrayType(T.LongType()))])
@@ -88,12 +90,18 @@ def _table_entries(sets: DataFrame, groups: int) -> DataFrame:
     return cut_lineage(_shared(pairs.select("set_id", "n_shingles", F.xxhash64("a", "b").alias("key")), "key"))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    met = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a") \
-               .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return met.filter(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+def _confirm(pairs: DataFrame, sets: DataFrame, centre_bytes: int, percent: int) -> DataFrame:
+    """The pairs (set_id, centre) whose full sets are similar enough, as links a, b.
+
+    The sets of the centres, ``centre_bytes`` in all, go to every task while they are small,
+    so no pair carries a whole set through a shuffle.
+    """
+    centres = pairs.select(F.col("centre").alias("set_id")).distinct().join(sets, "set_id") \
+                   .select(F.col("set_id").alias("centre"), F.col("shingles").alias("of_centre"))
+    met = pairs.join(sets, "set_id").join(broadcast_if_small(centres, centre_bytes, MOST_BROADCAST), "centre")
+    both = F.size(F.array_intersect("shingles", "of_centre"))
+    return met.filter(100 * both >= percent * (F.size("shingles") + F.size("of_centre") - both)) \
+              .select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
 
 
 def _link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -124,8 +132,9 @@ def _link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                                           F.col("n_shingles").alias("centre_size")))
         small, large = F.least("n_shingles", "centre_size"), F.greatest("n_shingles", "centre_size")
         pairs = state.join(chosen, "key").filter((F.col("root") != F.col("centre_root")) & (100 * small >= percent * large)) \
-                     .select(F.greatest("set_id", "centre").alias("a"), F.least("set_id", "centre").alias("b")).distinct()
-        new = _confirm(pairs, sets, percent)
+                     .select("set_id", "centre").distinct()
+        centre_bytes = 8 * (chosen.select("centre", "centre_size").distinct().agg(F.sum("centre_size")).first()[0] or 0)
+        new = _confirm(cut_lineage(pairs), sets, centre_bytes, percent)
         found = cut_lineage(new if found is None else found.unionByName(new))
         components = connected_components(found)
         entries = state.select("key", "set_id", "n_shingles").join(
