@@ -30,6 +30,8 @@ SHINGLE = 5
 ROWS = 4
 #: Chance to miss a link of just the required similarity.
 MISS = 1e-4
+#: Members from which a table entry is dealt out anew.
+LARGE = 32
 #: Bytes of shingle sets up to which they are broadcast.
 MOST_BROADCAST = 32 << 20
 
@@ -90,6 +92,26 @@ def _table_entries(sets: DataFrame, groups: int) -> DataFrame:
     return cut_lineage(_shared(pairs.select("set_id", "n_shingles", F.xxhash64("a", "b").alias("key")), "key"))
 
 
+def _split_large(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The entries, with large ones dealt out anew by rare shingles.
+
+    Many documents may share a long passage and nothing else. Sets that are similar enough
+    have a shingle in common even among the rarest few of each, as too little is left
+    without them. So the members of large entries meet on those shingles instead, which
+    loses no link and parts documents that only share what is frequent.
+    """
+    large = entries.groupBy("key").count().filter(F.col("count") > LARGE).select("key")
+    members = entries.join(large, "key").select("set_id").distinct()
+    single = sets.join(members, "set_id").select("set_id", F.explode("shingles").alias("shingle"))
+    ranked = single.join(single.groupBy("shingle").count(), "shingle").groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
+    size = F.size("ranked")
+    needed = size - F.ceil(size * percent / 100).cast("int") + 1
+    rare = ranked.select(F.explode(F.slice("ranked", F.lit(1), needed)).alias("r"), "set_id", size.cast("long").alias("n_shingles"))
+    rare = rare.filter("r.count > 1").select(F.col("r.shingle").alias("key"), "set_id", "n_shingles")
+    return cut_lineage(entries.join(large, "key", "left_anti").select("key", "set_id", "n_shingles").unionByName(_shared(rare, "key")))
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, centre_bytes: int, percent: int) -> DataFrame:
     """The pairs (set_id, centre) whose full sets are similar enough, as links a, b.
 
@@ -172,7 +194,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = documents.select("doc_id", "text").join(
         broadcast_if_small(wanted, wanted.count() * 64), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
     full = cut_lineage(texts.select("set_id", _shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["set_id"]))
-    components = _link_sets(entries, full, percent)
+    components = _link_sets(_split_large(entries, full, percent), full, percent)
     labelled = sets.select("set_id", "lowest")
     if components is not None:
         labelled = labelled.join(components.withColumnRenamed("node", "set_id"), "set_id", "left") \
