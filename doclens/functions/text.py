@@ -76,4 +76,4 @@ def decimal_id(field: Column) -> Column:
 def trim_control(col: Column | str) -> Column:
     """Remove leading and trailing characters at or below U+0020."""
     col = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(col, "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    return F.regexp_replace(col, "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")

@@ -24,8 +24,8 @@ def run(spark, features_dir: str, output: str, steps: int = 1):
     labels = spark.read.parquet(os.path.join(features_dir, "labels"))
     v_size = spark.read.parquet(os.path.join(features_dir, "vocabulary")).count()
     n_labels = int(labels.agg(F.max("label")).first()[0]) + 1
-    # Articles without tokens have no term rows; the job covers those with features.
-    keys = feats.select("doc_id", F.col("label").alias("cluster")).distinct()
+    # The list also has the articles without tokens, which have no term rows.
+    keys = spark.read.parquet(os.path.join(features_dir, "article_labels")).select("doc_id", F.col("label").alias("cluster"))
     tf = feats.select("doc_id", "term_id", "tf")
     assigned = K.iterate(tf, keys, steps, v_size)
     nxt = K.step(tf, assigned.select("doc_id", "cluster"), v_size)

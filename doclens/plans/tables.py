@@ -71,6 +71,12 @@ class LabeledCorpus:
         broadcast while the vocabulary is small)."""
         return FT.known_term_counts(self.doc_terms, self.ranked, self.v_size)
 
+    def release(self) -> None:
+        """Free what the corpus has persisted."""
+        for name in ("doc_terms", "ranked"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()
+
     def subset(self, ids: DataFrame) -> "LabeledCorpus":
         """The articles in ``ids`` (doc_id) with this corpus's fitted label
         dictionary and vocabulary, e.g. the training side of a split. Article
@@ -92,4 +98,6 @@ class LabeledCorpus:
 
 
 def corpus_of(spark: SparkSession, base_dir: str) -> LabeledCorpus:
+    """The corpus of a folder as its files are now: results persisted for older files are dropped."""
+    spark.catalog.refreshByPath(os.path.join(base_dir, "articles.parquet"))
     return LabeledCorpus(read_table(spark, base_dir, "articles"))

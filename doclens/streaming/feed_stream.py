@@ -58,12 +58,16 @@ def stream_article_feed(spark: SparkSession, source: str, articles: DataFrame, s
     """Upsert each micro-batch of feed lines into the store; returns the query."""
     store = ArticleStore(spark, store_dir)
 
+    def stream_id() -> str:
+        # Spark names each stream in its checkpoint, before the first batch.
+        return spark.read.text(os.path.join(checkpoint, "metadata")).first()[0]
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds three writes (snapshot, quarantine, ledger): keep it once.
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                store.apply(batch, initial=articles, version=batch_id + 1)
+                store.apply(batch, initial=articles, stream=stream_id(), batch=batch_id)
         finally:
             batch.unpersist()
 

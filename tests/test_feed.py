@@ -47,7 +47,7 @@ def test_parse_edge_cases(spark):
     typed = {r.line_no for r in FD.typed_articles(feed).collect()}
     assert typed == {1, 5}
     with pytest.raises(Exception):
-        FD.validate(feed, strict=True).collect()
+        FD.validate(feed, strict=True).count()
     outcomes = {(r.outcome, r.n_lines) for r in FD.outcome_report(feed).collect()}
     assert outcomes == {("labeled", 1), ("unlabeled", 2), ("bad_id", 1), ("bad_fields", 2)}
 
@@ -115,3 +115,37 @@ def test_line_end_edge_cases(spark):
     assert lab == {1: "\r"}
     unl = {r.line_no: r.doc_id for r in FD.unlabeled_lines(feed).collect()}
     assert unl == {2: None}
+
+
+def _titles(spark, store_dir, arts):
+    return {r.doc_id: r.title for r in ArticleStore(spark, store_dir).articles(arts).collect()}
+
+
+def test_batch_and_streams_share_a_store(spark, tmp_dir):
+    # Made-up drops: one merged by the batch job, two streamed under different checkpoints.
+    arts = spark.createDataFrame([(9, "t", "x", "A")], "doc_id long, title string, text string, category string")
+    store_dir = os.path.join(tmp_dir, "store")
+    J.run(spark, _lines(spark, [("d1", 1, T0, "1\tone\tx\tB")]), arts, store_dir)
+    for name, line in (("d2", "2\ttwo\tx\tB"), ("d3", "3\tthree\tx\tB")):
+        source = os.path.join(tmp_dir, name)
+        _write_drops(spark, source, [(name, 1, T0, line)], "part")
+        S.stream_article_feed(spark, source + "/*", arts, store_dir, os.path.join(tmp_dir, "checkpoint-" + name))
+    assert _titles(spark, store_dir, arts) == {1: "one", 2: "two", 3: "three", 9: "t"}
+
+
+def test_replayed_batch_is_skipped(spark, tmp_dir):
+    arts = spark.createDataFrame([], "doc_id long, title string, text string, category string")
+    store = ArticleStore(spark, os.path.join(tmp_dir, "store"))
+    lines = _lines(spark, [("d1", 1, T0, "1\tone\tx\tB")])
+    assert [store.apply(lines, arts, "s", b) for b in (0, 0, 1)] == [1, 1, 2]
+
+
+def test_late_lines_of_a_merged_drop_arrive(spark, tmp_dir):
+    # Made-up feed: a line is added to a drop days after it was merged.
+    arts = spark.createDataFrame([(9, "t", "x", "A")], "doc_id long, title string, text string, category string")
+    store_dir = os.path.join(tmp_dir, "store")
+    rows = [("d1", 1, T0, "1\tone\tx\tB")]
+    J.run(spark, _lines(spark, rows), arts, store_dir)
+    late = rows + [("d1", 2, T0 + dt.timedelta(3), "1\tlate\tx\tB")]
+    J.run(spark, _lines(spark, late), arts, store_dir)
+    assert _titles(spark, store_dir, arts) == {1: "late", 9: "t"}

@@ -64,3 +64,57 @@ def test_feed_and_model_jobs(spark, sf0001, tmp_dir):
     rows = spark.read.parquet(os.path.join(cmp_dir, "comparison")).collect()
     assert sorted(r.model for r in rows) == ["binary", "one_vs_rest"]
     assert abs(rows[0].accuracy - rows[1].accuracy) <= 1e-9
+
+
+ARTICLES = "doc_id long, title string, text string, category string"
+
+
+def test_jobs_cover_articles_without_known_terms(spark, sf0001, tmp_dir):
+    # Made-up articles: one labeled without a token, two unlabeled without a known term.
+    rows = [(i, f"ball goal {i}", "ball team goal", "Sport") for i in range(8)]
+    rows += [(i, f"vote law {i}", "vote law state", "Politics") for i in range(10, 18)]
+    rows += [(20, "", "", "Sport"), (30, "ball", "goal", None), (31, "zzz", "qqq", None), (32, "", "", None)]
+    articles = spark.createDataFrame(rows, ARTICLES)
+    features = os.path.join(tmp_dir, "features")
+    prepare_features.run(spark, articles, spark.read.parquet(f"{sf0001}/word_vectors.parquet"), features)
+    predicted = predict_categories.run(spark, features, os.path.join(tmp_dir, "predictions"))
+    assert sorted(r.doc_id for r in predicted.collect()) == [30, 31, 32]
+    labels = spark.read.parquet(os.path.join(features, "article_labels"))
+    assert labels.filter("doc_id = 20").count() == 1 and labels.count() == 17
+
+
+def test_results_follow_new_files(spark, tmp_dir):
+    from doclens.plans.text import category_term_counts
+    path = os.path.join(tmp_dir, "articles.parquet")
+    spark.createDataFrame([(1, "old", "word", "A")], ARTICLES).write.parquet(path)
+    assert {r.term for r in category_term_counts(spark, tmp_dir).collect()} == {"old", "word"}
+    spark.createDataFrame([(2, "new", "word", "A")], ARTICLES).write.mode("append").parquet(path)
+    assert {r.term for r in category_term_counts(spark, tmp_dir).collect()} == {"old", "new", "word"}
+
+
+def test_kmeans_resumes_after_a_half_written_step(spark, tmp_dir):
+    from doclens.plans.clustering import until_stable
+    from doclens.plans.tables import LabeledCorpus
+    rows = [(i, "ball goal", "team", "Sport") for i in range(4)] + [(i, "vote law", "state", "Politics") for i in range(4, 8)]
+    state = os.path.join(tmp_dir, "state")
+    os.makedirs(os.path.join(state, "step-0001", "_temporary"))
+    assert until_stable(LabeledCorpus(spark.createDataFrame(rows, ARTICLES)), state).count() == 8
+
+
+def test_class_priors_of_a_subset(spark):
+    from doclens.plans.tables import LabeledCorpus
+    from doclens.plans.models import naive_bayes_scores
+    # Made-up articles: the training side has one class only, so it must win for an article without terms.
+    rows = [(1, "a", "b", "X"), (2, "a", "b", "Y"), (3, "a", "b", "Y"), (4, "a", "c", "Y"), (5, "", "", None)]
+    articles = spark.createDataFrame(rows, ARTICLES)
+    corpus = LabeledCorpus(articles)
+    side = corpus.subset(spark.createDataFrame([(1,)], "doc_id long"))
+    x = corpus.labels.filter("category = 'X'").first().label
+    assert naive_bayes_scores(side, articles.filter("doc_id = 5")).first().prediction == x
+
+
+def test_trimming_keeps_spaces_before_line_separators(spark):
+    from pyspark.sql import functions as F
+    from doclens.functions.text import trim_control
+    row = spark.createDataFrame([(" Sport \u0085",)], "s string").select(trim_control(F.col("s")).alias("s")).first()
+    assert row.s == "Sport \u0085"
