@@ -79,7 +79,9 @@ def _matches(words: Words, sizes: list[int], flags: np.ndarray) -> tuple[np.ndar
 
 
 def _shingle_sizes(windows: DataFrame) -> list[int]:
-    return sorted(row[0] for row in windows.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect())
+    """At most SHINGLE different sizes, as only windows shorter than a shingle have one of their own."""
+    found = windows.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect()
+    return sorted(row[0] for row in found) or [SHINGLE]
 
 
 def _frequencies(texts: DataFrame, sizes: list[int], flags) -> DataFrame:

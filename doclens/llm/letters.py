@@ -177,7 +177,10 @@ def collect_table(counts: DataFrame, classes: int, fewest: int = 1) -> Table:
     rows = counts.groupBy("key").agg(*columns, F.sum("n").alias("n")).filter(F.col("n") >= fewest).toArrow()
     keys = rows["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return Table(keys[order], np.stack([rows[f"n{c}"].to_numpy() for c in range(classes)], axis=1)[order])
+    values = np.zeros((len(keys), classes))
+    for c in range(classes):
+        values[:, c] = rows[f"n{c}"].to_numpy()
+    return Table(keys[order], values[order])
 
 
 def sample_by_class(labelled: DataFrame, label: str, most: int, seed: int = 11) -> DataFrame:
