@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from doclens.llm.components import connected_components
 from doclens.llm.words import blocks, mix, shingles, split_words
-from doclens.session import broadcast_if_small, cut_lineage
+from doclens.session import broadcast_if_small, cut_lineage, free_finished
 
 SHINGLE = 5
 #: Minhashes that agree in a sub-key.
@@ -33,7 +33,7 @@ MISS = 1e-4
 #: Members from which a table entry is dealt out anew.
 LARGE = 32
 #: Bytes of shingle sets up to which they are broadcast.
-MOST_BROADCAST = 32 << 20
+MOST_BROADCAST = 8 << 20
 
 _SKETCH = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
                         T.StructField("keys", T.ArrayType(T.LongType()))])
@@ -137,6 +137,7 @@ def _link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     found = components = None
     centres = 1
     while True:
+        free_finished(entries.sparkSession)
         if components is None:
             state = entries.withColumn("root", F.col("set_id")).withColumn("size", F.lit(1).cast("long"))
         else:
