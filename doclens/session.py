@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -73,6 +74,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_finished(spark: SparkSession) -> None:
+    """Let Spark delete shuffle and checkpoint files that nothing refers to any more.
+
+    It does so only when the driver's garbage is collected, which a loop with many rounds
+    of small jobs may not cause for long, while its files pile up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def broadcast_if_small(df: DataFrame, estimated_bytes: int,
                        limit_bytes: int = 64 * 1024 * 1024) -> DataFrame:
     """Hint a broadcast only when the caller's size estimate is below the limit.
