@@ -24,7 +24,7 @@ MOST_LABELLED = 2000
 #: Occurrences in the sample from which a word counts as known.
 FEWEST = 3
 UNDETERMINED = "und"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 RESULT = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
