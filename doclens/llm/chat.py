@@ -71,10 +71,11 @@ def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             raise ValueError("the messages answer each other in a circle")
         upper = jump.select(F.col("tree_id").alias("_tree"), F.col("message_id").alias("_at"), F.col("above").alias("_above"),
                             F.col("total").alias("_total"), F.col("length").alias("_length"))
-        met = jump.join(upper, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("above") == F.col("_at")), "left")
-        jump = cut_lineage(met.select("tree_id", "message_id", F.col("_above").alias("above"),
+        # Messages whose jump has reached the root are done and take no part in further joins.
+        met = jump.filter("above IS NOT NULL").join(upper, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("above") == F.col("_at")), "left")
+        jump = cut_lineage(jump.filter("above IS NULL").unionByName(met.select("tree_id", "message_id", F.col("_above").alias("above"),
                                       (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-                                      (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length")))
+                                      (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length"))))
     return jumps, jump.select("tree_id", "message_id", "total", "length")
 
 
