@@ -17,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,9 @@ def _split_large(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     have a shingle in common even among the rarest few of each, as too little is left
     without them. So the members of large entries meet on those shingles instead, which
     loses no link and parts documents that only share what is frequent.
+
+    ``most`` is how many shingles a set can share with others that it first meets in an
+    entry: those from the entry's shingle on. All of them in an entry that stays as it was.
     """
     large = entries.groupBy("key").count().filter(F.col("count") > LARGE).select("key")
     members = entries.join(large, "key").select("set_id").distinct()
@@ -107,9 +110,15 @@ def _split_large(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
     size = F.size("ranked")
     needed = size - F.ceil(size * percent / 100).cast("int") + 1
-    rare = ranked.select(F.explode(F.slice("ranked", F.lit(1), needed)).alias("r"), "set_id", size.cast("long").alias("n_shingles"))
-    rare = rare.filter("r.count > 1").select(F.col("r.shingle").alias("key"), "set_id", "n_shingles")
-    return cut_lineage(entries.join(large, "key", "left_anti").select("key", "set_id", "n_shingles").unionByName(_shared(rare, "key")))
+    rare = ranked.select(F.posexplode(F.slice("ranked", F.lit(1), needed)).alias("place", "r"), "set_id", size.cast("long").alias("n_shingles"))
+    rare = rare.filter("r.count > 1").select(F.col("r.shingle").alias("key"), "set_id", "n_shingles", (F.col("n_shingles") - F.col("place")).alias("most"))
+    kept = entries.join(large, "key", "left_anti").select("key", "set_id", "n_shingles", F.col("n_shingles").alias("most"))
+    return cut_lineage(kept.unionByName(_shared(rare, "key")))
+
+
+def _can_link(most: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether sets of these sizes that share at most ``most`` shingles can be similar enough."""
+    return (100 + percent) * most >= percent * (size + other_size)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, centre_bytes: int, percent: int) -> DataFrame:
@@ -133,7 +142,10 @@ def _link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     of its smallest components first, with all members of other components. Compared
     members leave the entry. Their number grows fourfold, so few rounds are needed even
     where nothing is similar, and every candidate pair is either compared or connected.
+    The smaller set of a link can always link to one of its own size too, so only such
+    members are picked for comparison, and an entry is done when none is left.
     """
+    equal = _can_link(F.col("most"), F.col("n_shingles"), F.col("n_shingles"), percent)
     found = components = None
     centres = 1
     while True:
@@ -145,22 +157,23 @@ def _link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             state = entries.join(components.withColumnRenamed("node", "set_id"), "set_id", "left") \
                            .withColumn("root", F.coalesce("root", "set_id")).join(sizes, "root", "left") \
                            .withColumn("size", F.coalesce("size", F.lit(1)))
-        several = state.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
+        several = state.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(equal).alias("open")) \
+                       .filter("low <> high AND open").select("key")
         state = cut_lineage(state.join(several, "key"))
         if state.isEmpty():
             return components
         order = Window.partitionBy("key").orderBy("size", F.xxhash64("set_id"), "set_id")
-        chosen = cut_lineage(state.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= centres)
+        chosen = cut_lineage(state.filter(equal).withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= centres)
                                   .select("key", F.col("set_id").alias("centre"), F.col("root").alias("centre_root"),
-                                          F.col("n_shingles").alias("centre_size")))
-        small, large = F.least("n_shingles", "centre_size"), F.greatest("n_shingles", "centre_size")
-        pairs = state.join(chosen, "key").filter((F.col("root") != F.col("centre_root")) & (100 * small >= percent * large)) \
+                                          F.col("n_shingles").alias("centre_size"), F.col("most").alias("centre_most")))
+        linkable = _can_link(F.least("most", "centre_most"), F.col("n_shingles"), F.col("centre_size"), percent)
+        pairs = state.join(chosen, "key").filter((F.col("root") != F.col("centre_root")) & linkable) \
                      .select("set_id", "centre").distinct()
         centre_bytes = 8 * (chosen.select("centre", "centre_size").distinct().agg(F.sum("centre_size")).first()[0] or 0)
         new = _confirm(cut_lineage(pairs), sets, centre_bytes, percent)
         found = cut_lineage(new if found is None else found.unionByName(new))
         components = connected_components(found)
-        entries = state.select("key", "set_id", "n_shingles").join(
+        entries = state.select("key", "set_id", "n_shingles", "most").join(
             chosen.select("key", F.col("centre").alias("set_id")), ["key", "set_id"], "left_anti")
         centres *= 4
 

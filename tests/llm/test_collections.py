@@ -33,6 +33,9 @@ def test_near_duplicates_equal_brute_force(spark):
         texts.append(texts[-1])
     # Many documents that share a long passage and no more than that.
     texts += [" ".join(shared + draw.choices(vocabulary, k=20)) for _ in range(60)]
+    # One text, cut off at many places and with changed words, so sizes and links differ within a large group.
+    long = draw.choices(vocabulary, k=160)
+    texts += [" ".join(long[:n] + draw.choices(vocabulary, k=draw.randint(0, 9))) for n in range(60, 160, 2)]
     sets = []
     for text in texts:
         words = (text or "").lower().split()
