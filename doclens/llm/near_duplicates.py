@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doclens.llm.components import connected_components
+from doclens.llm.components import merge_components
 from doclens.llm.words import blocks, mix, shingles, split_words
 from doclens.session import broadcast_if_small, cut_lineage, free_finished
 
@@ -122,7 +122,7 @@ def _can_link(most: Column, size: Column, other_size: Column, percent: int) -> C
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, centre_bytes: int, percent: int) -> DataFrame:
-    """The pairs (set_id, centre) whose full sets are similar enough, as links a, b.
+    """Links a, b between the roots of the pairs (set_id, centre) whose full sets are similar enough.
 
     The sets of the centres, ``centre_bytes`` in all, go to every task while they are small,
     so no pair carries a whole set through a shuffle.
@@ -132,7 +132,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, centre_bytes: int, percent: int)
     met = pairs.join(sets, "set_id").join(broadcast_if_small(centres, centre_bytes, MOST_BROADCAST), "centre")
     both = F.size(F.array_intersect("shingles", "of_centre"))
     return met.filter(100 * both >= percent * (F.size("shingles") + F.size("of_centre") - both)) \
-              .select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
+              .select(F.col("root").alias("a"), F.col("centre_root").alias("b")).distinct()
 
 
 def _link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -144,9 +144,10 @@ def _link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     where nothing is similar, and every candidate pair is either compared or connected.
     The smaller set of a link can always link to one of its own size too, so only such
     members are picked for comparison, and an entry is done when none is left.
+    Set ids are digests, so the lowest one is a random pick, and the one that components hang on.
     """
     equal = _can_link(F.col("most"), F.col("n_shingles"), F.col("n_shingles"), percent)
-    found = components = None
+    components = None
     centres = 1
     while True:
         free_finished(entries.sparkSession)
@@ -162,17 +163,17 @@ def _link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         state = cut_lineage(state.join(several, "key"))
         if state.isEmpty():
             return components
-        order = Window.partitionBy("key").orderBy("size", F.xxhash64("set_id"), "set_id")
+        order = Window.partitionBy("key").orderBy("size", "set_id")
         chosen = cut_lineage(state.filter(equal).withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= centres)
                                   .select("key", F.col("set_id").alias("centre"), F.col("root").alias("centre_root"),
                                           F.col("n_shingles").alias("centre_size"), F.col("most").alias("centre_most")))
         linkable = _can_link(F.least("most", "centre_most"), F.col("n_shingles"), F.col("centre_size"), percent)
         pairs = state.join(chosen, "key").filter((F.col("root") != F.col("centre_root")) & linkable) \
-                     .select("set_id", "centre").distinct()
+                     .select("set_id", "centre", "root", "centre_root").distinct()
         centre_bytes = 8 * (chosen.select("centre", "centre_size").distinct().agg(F.sum("centre_size")).first()[0] or 0)
-        new = _confirm(cut_lineage(pairs), sets, centre_bytes, percent)
-        found = cut_lineage(new if found is None else found.unionByName(new))
-        components = connected_components(found)
+        links = cut_lineage(_confirm(cut_lineage(pairs), sets, centre_bytes, percent))
+        if not links.isEmpty():
+            components = merge_components(components, links)
         entries = state.select("key", "set_id", "n_shingles", "most").join(
             chosen.select("key", F.col("centre").alias("set_id")), ["key", "set_id"], "left_anti")
         centres *= 4
