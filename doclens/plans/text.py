@@ -7,7 +7,7 @@ tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doclens.functions.text import trim_control
@@ -16,7 +16,7 @@ from doclens.operators import features as FT
 from doclens.operators import vocabulary as V
 from doclens.operators import wordcloud as W
 from doclens.plans.tables import LabeledCorpus, corpus_of, read_table
-from doclens.session import broadcast_if_small
+from doclens.session import broadcast_if_small, cut_lineage
 
 # ---------------------------------------------------------------------------
 # Shared SQL fragments (DuckDB dialect).
@@ -338,3 +338,60 @@ def approx_document_length_quantiles(spark: SparkSession, base_dir: str,
     per = lengths.groupBy("category").agg(F.percentile_approx("length", qs, accuracy).alias("_v"))
     return per.select("category", F.posexplode("_v").alias("_i", "length")).select(
         "category", F.element_at(qs, F.col("_i") + 1).alias("q"), F.col("length").cast("bigint"))
+
+
+# ---------------------------------------------------------------------------
+# Change over time
+
+
+def vocabulary_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the language of published articles moves from month to month.
+
+    An article counts in the UTC month of its earliest publication. ``new_terms`` are found
+    in no earlier month, ``unseen_share`` is their share of the month's tokens, and
+    ``divergence`` (0 to 1) is half the summed difference between the term shares of a month
+    and the one before. Months without a token have no row.
+    """
+    articles = read_table(spark, base_dir, "articles")
+    # Counted in whole days since 1970, so the session's time zone doesn't matter.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("first") / 86400).cast("int"))
+    months = (read_table(spark, base_dir, "publications").groupBy("doc_id").agg(F.min("published_at").alias("first"))
+              .select("doc_id", F.trunc(day, "month").alias("month")))
+    sizes = articles.select("doc_id").distinct().join(months, "doc_id").groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_articles"))
+    docs = C.distinct_articles(articles).join(months, "doc_id")
+    counts = cut_lineage(C.doc_term_counts(docs, keep=["month"]).groupBy("month", "term").agg(F.sum("tf").alias("n")))
+    # One row per calendar month, so a single window and a broadcast are safe.
+    totals = (counts.groupBy("month").agg(F.sum("n").alias("n_tokens"), F.count(F.lit(1)).alias("n_terms"))
+              .withColumn("before", F.lag("month").over(Window.orderBy("month"))))
+    shares = counts.join(F.broadcast(totals), "month").withColumn("share", F.col("n") / F.col("n_tokens"))
+    by_term = Window.partitionBy("term").orderBy("month")
+    seen = shares.withColumn("last", F.lag("month").over(by_term)).withColumn("last_share", F.lag("share").over(by_term))
+    new = F.col("last").isNull()
+    # Shares sum to 1 in each month, so what two months don't have in common is their divergence.
+    common = F.when(F.col("last") == F.col("before"), F.least("share", "last_share")).otherwise(0.0)
+    drift = seen.groupBy("month", "n_tokens", "n_terms", "before").agg(
+        F.count_if(new).alias("new_terms"), F.sum(F.when(new, F.col("n")).otherwise(0)).alias("unseen"),
+        F.sum(common).alias("common"))
+    return drift.join(F.broadcast(sizes), "month").select(
+        "month", "n_articles", "n_tokens", "n_terms", "new_terms", (F.col("unseen") / F.col("n_tokens")).alias("unseen_share"),
+        F.when(F.col("before").isNotNull(), F.greatest(F.lit(0.0), 1 - F.col("common"))).alias("divergence"))
+
+
+VOCABULARY_DRIFT_SQL = f"""WITH
+months AS (SELECT doc_id, date_trunc('month', min(published_at) AT TIME ZONE 'UTC')::DATE AS month FROM publications GROUP BY doc_id),
+docs AS (SELECT DISTINCT doc_id, title, text, month FROM articles JOIN months USING (doc_id)),
+terms AS (SELECT month, unnest(list_concat(coalesce({_TOKS.format(x='title')}, []), coalesce({_TOKS.format(x='text')}, []))) AS term FROM docs),
+mt AS (SELECT month, term, count(*) AS n FROM terms GROUP BY ALL),
+firsts AS (SELECT term, min(month) AS first FROM mt GROUP BY term),
+tot AS (SELECT month, sum(n) AS n_tokens, count(*) AS n_terms, lag(month) OVER (ORDER BY month) AS before FROM mt GROUP BY month),
+fresh AS (SELECT month, count(*) FILTER (first = month) AS new_terms, coalesce(sum(n) FILTER (first = month), 0) AS unseen
+          FROM mt JOIN firsts USING (term) GROUP BY month),
+sh AS (SELECT month, term, n / n_tokens AS share, before FROM mt JOIN tot USING (month)),
+pairs AS (SELECT month, term, share AS now, 0.0 AS past FROM sh UNION ALL
+          SELECT tot.month, term, 0.0, share FROM tot JOIN sh ON sh.month = tot.before),
+moved AS (SELECT month, sum(abs(now - past)) / 2 AS d FROM (SELECT month, term, sum(now) AS now, sum(past) AS past FROM pairs GROUP BY ALL) GROUP BY month)
+SELECT month, (SELECT count(DISTINCT doc_id) FROM docs WHERE docs.month = tot.month)::BIGINT AS n_articles, n_tokens::BIGINT AS n_tokens,
+       n_terms::BIGINT AS n_terms, new_terms::BIGINT AS new_terms, (unseen / n_tokens)::DOUBLE AS unseen_share,
+       CASE WHEN before IS NOT NULL THEN d END::DOUBLE AS divergence
+FROM tot JOIN fresh USING (month) JOIN moved USING (month)"""

@@ -17,6 +17,7 @@ ORACLE_QUERIES = [
     "ranked_vocabulary", "corpus_stopwords", "category_counts", "label_index",
     "encode_decode_labels", "encode_fixed_labels", "category_term_counts",
     "informative_terms", "wordcloud_top_words", "wordcloud_weights", "build_wordclouds",
+    "vocabulary_drift",
 ]
 
 
@@ -25,7 +26,7 @@ def test_matches_sql(spark, sf001, name):
     assert_same(getattr(T, name)(spark, sf001), sf001, getattr(T, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["ranked_vocabulary", "category_counts", "wordcloud_top_words"])
+@pytest.mark.parametrize("name", ["ranked_vocabulary", "category_counts", "wordcloud_top_words", "vocabulary_drift"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(T, name)(spark, odd), odd, getattr(T, name.upper() + "_SQL"))
 
