@@ -25,8 +25,9 @@ def category_term_counts(doc_terms: DataFrame) -> DataFrame:
     return doc_terms.groupBy("category", "term").agg(F.sum("tf").cast("bigint").alias("n"))
 
 
-def top_words(cat_terms: DataFrame, informative: DataFrame, k: int = 100) -> DataFrame:
-    """category, term, n, rank: the k most frequent informative terms per category.
+def top_words(cat_terms: DataFrame, informative: DataFrame, k: int = 100,
+              by: tuple[str, ...] = ("category",)) -> DataFrame:
+    """category, term, n, rank: the k most frequent informative terms per category, or per ``by``.
 
     The semi-join filters before the limit. A term occurs at most once per
     category, so the join on term cannot be skewed by a common term; the
@@ -34,16 +35,16 @@ def top_words(cat_terms: DataFrame, informative: DataFrame, k: int = 100) -> Dat
     shuffle, so even the largest section ships only k rows per task.
     """
     kept = cat_terms.join(informative.select("term"), "term", "left_semi")
-    w = Window.partitionBy("category").orderBy(F.desc("n"), F.asc("term"))
+    w = Window.partitionBy(*by).orderBy(F.desc("n"), F.asc("term"))
     return (kept.withColumn("rank", F.row_number().over(w))
                 .filter(F.col("rank") <= k)
-                .select("category", "term", "n", "rank"))
+                .select(*by, "term", "n", "rank"))
 
 
-def cloud_weights(top: DataFrame) -> DataFrame:
-    """Adds weight = 10 + 90 * (n - lo) / (hi - lo) within each category; 10
+def cloud_weights(top: DataFrame, by: tuple[str, ...] = ("category",)) -> DataFrame:
+    """Adds weight = 10 + 90 * (n - lo) / (hi - lo) within each category, or ``by``; 10
     when all counts are equal."""
-    w = Window.partitionBy("category")
+    w = Window.partitionBy(*by)
     lo, hi = F.min("n").over(w), F.max("n").over(w)
     weight = F.when(hi == lo, F.lit(10.0)).otherwise(
         F.lit(10.0) + F.lit(90.0) * (F.col("n") - lo) / (hi - lo))

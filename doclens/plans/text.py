@@ -344,6 +344,39 @@ def approx_document_length_quantiles(spark: SparkSession, base_dir: str,
 # Change over time
 
 
+def publication_months(publications: DataFrame) -> DataFrame:
+    """doc_id and month: the first day of the UTC month of each article's earliest publication."""
+    # Counted in whole days since 1970, so the session's time zone doesn't matter.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("first") / 86400).cast("int"))
+    return (publications.groupBy("doc_id").agg(F.min("published_at").alias("first"))
+                        .select("doc_id", F.trunc(day, "month").alias("month")))
+
+
+def build_monthly_clouds(lc: LabeledCorpus, publications: DataFrame, k: int = 100, ratio: float = 0.02) -> DataFrame:
+    """month, category, term, n, rank, weight: a word cloud per month and category."""
+    informative = V.informative_terms(lc.ranked, lc.v_size, lc.n_docs, ratio)
+    counts = (lc.doc_terms.join(publication_months(publications), "doc_id")
+                          .groupBy("month", "category", "term").agg(F.sum("tf").alias("n")))
+    by = ("month", "category")
+    return W.cloud_weights(W.top_words(counts, informative, k, by), by)
+
+
+def monthly_wordclouds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each section wrote about, month by month: its 100 most frequent informative words."""
+    return build_monthly_clouds(corpus_of(spark, base_dir), read_table(spark, base_dir, "publications"))
+
+
+MONTHLY_WORDCLOUDS_SQL = f"""WITH {SQL_LABELED_TERMS},
+inf AS ({_informative_sql(0.02)}),
+months AS (SELECT doc_id, date_trunc('month', min(published_at) AT TIME ZONE 'UTC')::DATE AS month FROM publications GROUP BY doc_id),
+ct AS (SELECT month, category, term, sum(tf)::BIGINT AS n FROM dt JOIN months USING (doc_id)
+       WHERE term IN (SELECT term FROM inf) GROUP BY ALL),
+top AS (SELECT *, row_number() OVER (PARTITION BY month, category ORDER BY n DESC, term)::INT AS rank FROM ct)
+SELECT month, category, term, n, rank, CASE WHEN max(n) OVER w = min(n) OVER w THEN 10.0
+  ELSE 10.0 + 90.0 * (n - min(n) OVER w) / (max(n) OVER w - min(n) OVER w) END::DOUBLE AS weight
+FROM top WHERE rank <= 100 WINDOW w AS (PARTITION BY month, category)"""
+
+
 def vocabulary_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the language of published articles moves from month to month.
 
@@ -353,10 +386,7 @@ def vocabulary_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     and the one before. Months without a token have no row.
     """
     articles = read_table(spark, base_dir, "articles")
-    # Counted in whole days since 1970, so the session's time zone doesn't matter.
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("first") / 86400).cast("int"))
-    months = (read_table(spark, base_dir, "publications").groupBy("doc_id").agg(F.min("published_at").alias("first"))
-              .select("doc_id", F.trunc(day, "month").alias("month")))
+    months = publication_months(read_table(spark, base_dir, "publications"))
     sizes = articles.select("doc_id").distinct().join(months, "doc_id").groupBy("month").agg(
         F.count(F.lit(1)).alias("n_articles"))
     docs = C.distinct_articles(articles).join(months, "doc_id")

@@ -118,3 +118,13 @@ def test_trimming_keeps_spaces_before_line_separators(spark):
     from doclens.functions.text import trim_control
     row = spark.createDataFrame([(" Sport \u0085",)], "s string").select(trim_control(F.col("s")).alias("s")).first()
     assert row.s == "Sport \u0085"
+
+
+def test_monthly_wordclouds_job(spark, sf0001, tmp_dir):
+    from doclens.jobs import build_monthly_wordclouds
+    build_monthly_wordclouds.main(["--articles", f"{sf0001}/articles.parquet",
+                                   "--publications", f"{sf0001}/publications.parquet", "--output", tmp_dir])
+    clouds = spark.read.parquet(os.path.join(tmp_dir, "clouds"))
+    records = [json.loads(r.value) for r in spark.read.text(os.path.join(tmp_dir, "clouds.json")).collect()]
+    assert len(records) == clouds.select("month", "category").distinct().count() > 0
+    assert sum(len(r["words"]) for r in records) == clouds.count()

@@ -17,7 +17,7 @@ ORACLE_QUERIES = [
     "ranked_vocabulary", "corpus_stopwords", "category_counts", "label_index",
     "encode_decode_labels", "encode_fixed_labels", "category_term_counts",
     "informative_terms", "wordcloud_top_words", "wordcloud_weights", "build_wordclouds",
-    "vocabulary_drift",
+    "vocabulary_drift", "monthly_wordclouds",
 ]
 
 
