@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from doclens.llm import chat, decontamination, mixing, near_duplicates
-from doclens.llm.components import connected_components
+from doclens.llm.components import connected_components, merge_components
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -18,6 +18,12 @@ def test_components_of_a_chain(spark):
     assert {r.node: r.root for r in connected_components(links).collect()} == {**{i: 0 for i in range(1, 41)}, 51: 50}
 
 
+def test_merged_components_follow_links_between_roots(spark):
+    before = spark.createDataFrame([(2, 1), (3, 1), (6, 5)], "node long, root long")
+    links = spark.createDataFrame([(5, 1), (9, 5), (8, 7), (1, 5)], "a long, b long")
+    assert {r.node: r.root for r in merge_components(before, links).collect()} == {2: 1, 3: 1, 5: 1, 6: 1, 9: 1, 8: 7}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(5)
     vocabulary = [f"w{i}" for i in range(300)]
