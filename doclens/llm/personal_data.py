@@ -46,7 +46,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[ :#]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 _ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#|:)){0,3} ?([0-9][0-9-]{5,18}[0-9])(?![0-9])")
 _LOGIN = re.compile(r"[^\s/@:?#]{1,64}:[^\s/@?#]{1,128}(?=@)")
-_VALUE = re.compile(r" {0,2}[=:] {0,2}([^\s\"',;]{4,256})")
+_ASSIGNED = re.compile(r" {0,2}[=:] {0,2}")
+_VALUE = re.compile(r"[^\s\"',;]{4,}")
 _KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 
@@ -124,8 +125,9 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
             if match := _LOGIN.match(text, at + 1):
                 add("login", match.start(), match.end())
         elif anchor == "secret":
-            if match := _VALUE.match(text, at + 1):
-                add("secret", match.start(1), match.end(1))
+            # A word inside the last value starts none: each value is read once, however long it is.
+            if (sign := _ASSIGNED.match(text, at + 1)) and sign.end() >= ends["secret"] and (match := _VALUE.match(text, sign.end())):
+                add("secret", match.start(), match.end())
         elif match := _KEY.match(text, at + 1):
             add("secret", at - 3, match.end())
     spans.sort(key=lambda span: (span[0], KINDS.index(span[1])))
