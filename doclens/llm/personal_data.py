@@ -36,6 +36,10 @@ _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), (
 ACCOUNT_WORDS = ("iban", "account", "acct", "konto", "cuenta", "compte")
 SECRET_WORDS = ("password", "passwd", "passwort", "secret", "api_key", "apikey", "token")
 KEY_STARTS = ("AKIA", "ASIA")
+#: Characters of an IBAN in the countries that use it most; others are found by their check digits alone.
+IBAN_LENGTHS = {"AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18, "FR": 27,
+                "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IT": 27, "LT": 20, "LU": 20, "LV": 21, "MT": 31, "NL": 18, "NO": 15,
+                "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SI": 19, "SK": 24, "TR": 26}
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -44,6 +48,7 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[ :#]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+_CAPITALS = re.compile(r"[A-Z0-9]+")
 _ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#|:)){0,3} ?([0-9][0-9-]{5,18}[0-9])(?![0-9])")
 _LOGIN = re.compile(r"[^\s/@:?#]{1,64}:[^\s/@?#]{1,128}(?=@)")
 _ASSIGNED = re.compile(r" {0,2}[=:] {0,2}")
@@ -76,7 +81,18 @@ def passes_luhn(digits: str) -> bool:
 
 def _valid_iban(text: str) -> bool:
     text = text.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
+    return len(text) >= 15 and int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
+
+
+def _find_iban(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of an IBAN here; capitals or digits after a space may belong to the words behind it."""
+    if not (match := _IBAN.match(text, at)):
+        return None
+    start = match.start(1)
+    ends = [word.end() for word in _CAPITALS.finditer(text, start, match.end()) if _valid_iban(text[start:word.end()])]
+    usual = IBAN_LENGTHS.get(text[start:start + 2])
+    # Longer runs fit the check digits by chance, one in 97; the country's length decides then.
+    return (start, max(ends, key=lambda end: (len(text[start:end].replace(" ", "")) == usual, end))) if ends else None
 
 
 def find_spans(text: str) -> list[tuple[int, str, int]]:
@@ -119,7 +135,9 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
             if (match := _PHONE.match(text, at)) and 9 <= sum(map(str.isdigit, match[0])) <= 15:
                 spans.append((at, "phone", match.end()))
         elif anchor == "account":
-            if (match := _IBAN.match(text, at + 1)) and _valid_iban(match[1]) or (match := _ACCOUNT.match(text, at + 1)):
+            if iban := _find_iban(text, at + 1):
+                add("account", *iban)
+            elif match := _ACCOUNT.match(text, at + 1):
                 add("account", match.start(1), match.end(1))
         elif anchor == "login":
             if match := _LOGIN.match(text, at + 1):
