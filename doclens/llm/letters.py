@@ -102,11 +102,13 @@ class BackoffModel:
         return out
 
 
-def fit_backoff(counts: Table, discount: float = 0.75) -> BackoffModel:
+def fit_backoff(counts: Table, discount: float = 0.75, pruned: bool = False) -> BackoffModel:
     """Kneser-Ney style absolute discounting from class-wise n-gram counts.
 
     Each class keeps its own counts for two letters and more and backs off to its shorter
-    context; single letters, at the bottom, are counted over all classes together.
+    context; single letters, at the bottom, are counted over all classes together. In a
+    ``pruned`` table, which lacks rare n-grams, a context's own count says how often it was
+    followed, so what the missing ones had goes to its shorter context.
     """
     classes = counts.values.shape[1]
     lengths = (counts.keys >> np.uint64(56)).astype(int)
@@ -124,6 +126,8 @@ def fit_backoff(counts: Table, discount: float = 0.75) -> BackoffModel:
         letters = counts.keys[rows] & np.uint64((1 << 56) - 1)
         contexts, inverse = np.unique(_key(letters >> np.uint64(8), length - 1), return_inverse=True)
         total = np.stack([np.bincount(inverse, n[:, c], minlength=len(contexts)) for c in range(classes)], axis=1)
+        if pruned:
+            total = counts.values[counts.find(contexts)]
         kept = np.maximum(n - discount, 0)
         left = total - np.stack([np.bincount(inverse, kept[:, c], minlength=len(contexts)) for c in range(classes)], axis=1)
         # A class that never saw a context leaves everything to the shorter one.
