@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclens.llm import decontamination, language, language_model, mixing, near_duplicates, personal_data, quality, toxicity, url_filter
+from doclens.llm import decontamination, language, language_model, mixing, near_duplicates, near_vectors, personal_data, quality, toxicity, url_filter
 
 #: Crawl rules: no English pages of example.com but those of its main host, no Spanish or French pages of .net.
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -94,3 +94,8 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_texts(docs, model, keep=("doc_id", "held_out"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
+
+
+def find_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's group of near copies within its label, and whether it is the one to keep."""
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
