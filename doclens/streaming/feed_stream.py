@@ -6,7 +6,7 @@ committed micro-batch:
 
 * :func:`stream_article_feed` upserts every micro-batch into the article store
   (:class:`doclens.sources.store.ArticleStore`). A replayed batch is skipped by
-  the ledger and the merge is idempotent, so no line is lost or applied twice.
+  the store's log and the merge is idempotent, so no line is lost or applied twice.
   No line is dropped for lateness: the winner rule does not depend on order.
 * :func:`stream_feed_category_counts` keeps running counts of valid labeled
   lines per category. Repeated lines are removed by streaming deduplication on
@@ -63,7 +63,7 @@ def stream_article_feed(spark: SparkSession, source: str, articles: DataFrame, s
         return spark.read.text(os.path.join(checkpoint, "metadata")).first()[0]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds three writes (snapshot, quarantine, ledger): keep it once.
+        # The batch feeds three writes (changes, quarantine, line keys): keep it once.
         batch = batch.persist()
         try:
             if not batch.isEmpty():
