@@ -78,17 +78,6 @@ SELECT drop_file, outcome, count(*)::BIGINT AS n_lines, min(received_at) AS firs
        max(received_at) AS last_received FROM judged GROUP BY ALL"""
 
 
-def merged_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The article store after merging every valid feed line (with provenance)."""
-    store = FD.store_from_articles(read_table(spark, base_dir, "articles"))
-    return FD.merge_into_store(store, FD.valid_lines(read_table(spark, base_dir, "feed_lines")))
-
-
-def ingest_article_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """doc_id, title, text, category of the merged article store."""
-    return merged_store(spark, base_dir).select(*FD.ARTICLE_COLUMNS)
-
-
 INGEST_ARTICLE_FEED_SQL = f"""WITH {SQL_PARSED},
 valid AS (SELECT doc_id, fields[2] AS title, fields[3] AS text,
                  CASE WHEN n_fields = 4 THEN fields[4] END AS category, received_at, drop_file, line_no

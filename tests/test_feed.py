@@ -15,7 +15,7 @@ from doclens.streaming import feed_stream as S
 from oracle import assert_same
 
 QUERIES = ["read_labeled_articles", "read_unlabeled_articles", "validate_articles", "articles_view",
-           "feed_validation_report", "ingest_article_feed"]
+           "feed_validation_report"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
