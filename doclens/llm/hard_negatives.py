@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doclens.llm.vectors import deal_out, is_usable, matrix, meetings, one_for_each_id
+from doclens.llm.vectors import is_usable, one_for_each_id
+from doclens.operators.blocks import deal_out, matrix, meetings
 from doclens.session import broadcast_if_small, cut_lineage
 
 #: Rows of a block, and anchors that meet it at once.

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclens.llm.components import connected_components
-from doclens.llm.vectors import deal_out, is_usable, matrix, meetings, one_for_each_id
+from doclens.llm.vectors import is_usable, one_for_each_id
+from doclens.operators.blocks import as_lists, deal_out, matrix, meetings, unit_rows
 from doclens.session import broadcast_if_small, cut_lineage
 
 #: Vectors for each cell on average, and the most cells; the centres go to every task.
@@ -35,18 +36,9 @@ BLOCK = 2048
 PROBES = 1024
 
 
-def _unit(vector: Column) -> Column:
-    """The vector in double precision with length 1; scaled first, so squares stay in range."""
-    doubles = vector.cast("array<double>")
-    largest = F.array_max(F.transform(doubles, F.abs))
-    scaled = F.transform(doubles, lambda x: x / largest)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    return F.when(largest > 0, F.transform(scaled, lambda x: x / norm))
-
-
-def fit_cells(units: DataFrame, size: int, cells: int) -> np.ndarray:
+def fit_cells(vectors: DataFrame, size: int, cells: int) -> np.ndarray:
     """Centres (rows, length 1) of about ``cells`` cells, from all vectors with ``size`` components."""
-    points = units.filter(F.size("unit") == size).select(array_to_vector("unit").alias("features"))
+    points = vectors.filter(F.size("vector") == size).select(array_to_vector("vector").alias("features"))
     model = KMeans(k=max(cells, 2), distanceMeasure="cosine", initMode="random", maxIter=STEPS, seed=7).fit(points)
     kept: list[np.ndarray] = []
     for centre in model.clusterCenters():
@@ -56,20 +48,12 @@ def fit_cells(units: DataFrame, size: int, cells: int) -> np.ndarray:
     return np.stack(kept)
 
 
-def _fitted(lists: pa.Array, size: int) -> np.ndarray:
-    """Vectors cut or filled up with zeros to ``size``, which never moves two of them apart."""
-    lengths = np.diff(lists.offsets.to_numpy())
-    if (lengths == size).all():
-        return matrix(lists)
-    out = np.zeros((len(lists), size))
-    for row, vector in enumerate(lists.to_pylist()):
-        out[row, :min(len(vector), size)] = vector[:size]
-    return out
-
+def _place(vectors: DataFrame, centres: np.ndarray, cosine: float) -> DataFrame:
+    """vec_id, label, unit (the vector with length 1), its cell, the lower cells that it visits, and whether it is at the cell's core.
 
-def _place(units: DataFrame, centres: np.ndarray, cosine: float) -> DataFrame:
-    """The input with each vector's cell, the lower cells it visits, and whether it is at the cell's core."""
-    shared = units.sparkSession.sparkContext.broadcast(centres)
+    For its cell, a vector is cut or filled up with zeros to the centres' size. That moves no two vectors apart.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
     # A link is at most this long, so it can't cross a border that is further away.
     reach = math.sqrt(2 * (1 - cosine)) + 1e-9
     core = math.sqrt((1 + cosine) / 2) + 1e-12
@@ -78,22 +62,25 @@ def _place(units: DataFrame, centres: np.ndarray, cosine: float) -> DataFrame:
         centres = shared.value
         apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
         for batch in batches:
-            if not len(batch):
-                continue
-            lists = batch.column("unit")
-            near = _fitted(lists, centres.shape[1]) @ centres.T
-            cell = near.argmax(axis=1)
-            best = near[np.arange(len(near)), cell]
-            visits = (best[:, None] - near <= reach * apart[cell]) & (np.arange(len(centres)) < cell[:, None])
-            bounds = np.concatenate([[0], np.cumsum(visits.sum(axis=1))]).astype(np.int32)
-            whole = np.diff(lists.offsets.to_numpy()) == centres.shape[1]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(cell.astype(np.int32)), pa.array((best >= core) & whole),
-                 pa.ListArray.from_arrays(bounds, pa.array(np.nonzero(visits)[1].astype(np.int32)))],
-                [*batch.schema.names, "cell", "core", "visits"])
-
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in units.schema)
-    return units.mapInArrow(place, f"{fields}, cell int, core boolean, visits array<int>")
+            lengths = np.diff(batch.column("vector").offsets.to_numpy())
+            for length in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == length))
+                units = unit_rows(matrix(part.column("vector")))
+                width = min(length, centres.shape[1])
+                near = units[:, :width] @ centres[:, :width].T
+                cell = near.argmax(axis=1)
+                best = near[np.arange(len(near)), cell]
+                visits = (best[:, None] - near <= reach * apart[cell]) & (np.arange(len(centres)) < cell[:, None])
+                bounds = np.concatenate([[0], np.cumsum(visits.sum(axis=1))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("vec_id"), part.column("label"), as_lists(units), pa.array(cell.astype(np.int32)),
+                     pa.array((best >= core) & bool(length == centres.shape[1])),
+                     pa.ListArray.from_arrays(bounds, pa.array(np.nonzero(visits)[1].astype(np.int32)))],
+                    ["vec_id", "label", "unit", "cell", "core", "visits"])
+
+    label = vectors.schema["label"].dataType.simpleString()
+    return vectors.select("vec_id", "label", "vector").mapInArrow(
+        place, f"vec_id long, label {label}, unit array<double>, cell int, core boolean, visits array<int>")
 
 
 def _lowest(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -152,15 +139,15 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     or non-finite components, or have no label or vec_id, are linked with nothing; so are
     vectors of different length. Rows that share a vec_id count as one vector.
     """
-    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable(F.col("embedding"))
-    rows = cut_lineage(one_for_each_id(vectors).select("vec_id", "label", F.when(usable, _unit(F.col("embedding"))).alias("unit")))
-    units = rows.filter("unit IS NOT NULL")
-    sizes = units.groupBy(F.size("unit").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
+    rows = cut_lineage(one_for_each_id(vectors).select("vec_id", "label", F.when(usable, F.col("embedding").cast("array<double>")).alias("vector")))
+    known = rows.filter("vector IS NOT NULL")
+    sizes = known.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
     if not sizes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     size, count = sizes[0]
-    centres = fit_cells(units, size, min(math.ceil(count / PER_CELL), MOST_CELLS))
-    placed = cut_lineage(_place(units, centres, cosine).withColumn("size", F.size("unit")))
+    centres = fit_cells(known, size, min(math.ceil(count / PER_CELL), MOST_CELLS))
+    placed = cut_lineage(_place(known, centres, cosine).withColumn("size", F.size("unit")))
 
     group = ["label", "size", "cell"]
     parts = [F.ceil(F.count(F.when(which, 1)) / BLOCK).cast("int") for which in (F.col("core"), ~F.col("core"))]
@@ -184,5 +171,5 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     counted = home.select("vec_id", "root", F.when(F.col("core"), F.col("n_core") - 1).otherwise(0).alias("at_core")) \
                   .join(links, "vec_id", "left").join(broadcast_if_small(hung, hung.count() * 32), "root", "left") \
                   .select("vec_id", (F.col("at_core") + F.coalesce("met", F.lit(0))).alias("n_links"), F.coalesce("lowest", "root").alias("component_id"))
-    alone = rows.filter("unit IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    alone = rows.filter("vector IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return counted.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

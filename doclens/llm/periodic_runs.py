@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 
 from doclens.llm.words import Words, blocks, mix, runs, split_words, utf8
 
+#: Text handled at once, so that its words and results stay small beside a batch.
+BLOCK_BYTES = 1 << 20
 #: Fewest words of a run, and fewest periods.
 SHORTEST = 6
 PERIODS = 4
@@ -223,7 +225,7 @@ def _judge(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(RUNS)
 def _runs(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_judge(part) for part in blocks(texts)] or [_judge(texts)])
+    return pa.concat_arrays([_judge(part) for part in blocks(texts, BLOCK_BYTES)] or [_judge(texts)])
 
 
 def periodic_runs(text: Column) -> Column:

@@ -1,11 +1,7 @@
-"""Vectors of a table as matrices, and blocks of them that meet other rows inside tasks."""
+"""Which vectors of a table can be compared, and one row for each."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,44 +15,3 @@ def is_usable(vector: Column) -> Column:
 def one_for_each_id(vectors: DataFrame) -> DataFrame:
     """vec_id, label, embedding with one row for each vec_id: the lowest of those that share it."""
     return vectors.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v")).select("vec_id", "v.*")
-
-
-def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long lists as rows of a matrix."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(lists), -1)
-
-
-def deal_out(rows: DataFrame) -> DataFrame:
-    """Bring the rows of each ``block`` together, its members first and its probes after them."""
-    return rows.repartition("block").sortWithinPartitions("block", "probe")
-
-
-def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.RecordBatch | None]]:
-    """What ``deal_out`` brought together: each block's members alone, then with each batch of its probes.
-
-    Only the members are held in memory, so the number of probes isn't bounded. Blocks
-    without members are passed over.
-    """
-    now, members, whole = None, [], None
-    for batch in batches:
-        blocks = batch.column("block").to_numpy(zero_copy_only=False)
-        probe = batch.column("probe").to_numpy(zero_copy_only=False)
-        edges = (np.flatnonzero((blocks[1:] != blocks[:-1]) | (probe[1:] != probe[:-1])) + 1).tolist()
-        for at, end in zip([0, *edges], [*edges, len(blocks)]):
-            if at == end:
-                continue
-            if blocks[at] != now:
-                if members and whole is None:
-                    yield pa.Table.from_batches(members), None
-                now, members, whole = blocks[at], [], None
-            if not probe[at]:
-                members.append(batch.slice(at, end - at))
-            elif members:
-                if whole is None:
-                    whole = pa.Table.from_batches(members)
-                    yield whole, None
-                yield whole, batch.slice(at, end - at)
-    if members and whole is None:
-        yield pa.Table.from_batches(members), None
