@@ -33,7 +33,7 @@ MISS = 1e-4
 #: Members from which a table entry is dealt out anew.
 LARGE = 32
 #: Bytes of shingle sets up to which they are broadcast.
-MOST_BROADCAST = 8 << 20
+MOST_BROADCAST = 16 << 20
 
 _SKETCH = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
                         T.StructField("keys", T.ArrayType(T.LongType()))])
@@ -76,17 +76,18 @@ def _shingle_set(texts: pa.Array) -> pa.Array:
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose key occurs more than once."""
-    return rows.join(rows.groupBy(key).count().filter("count > 1").select(key), key)
+    """Rows whose key occurs more than once. While those keys are few, only they are moved."""
+    again = cut_lineage(rows.groupBy(key).count().filter("count > 1").select(key))
+    return rows.join(broadcast_if_small(again, again.count() * 32), key)
 
 
 def _table_entries(sets: DataFrame, groups: int) -> DataFrame:
     """key, set_id, n_shingles for all table keys that several sets share."""
     single = sets.select("set_id", "n_shingles", F.posexplode("keys").alias("place", "sub_key"))
-    shared = _shared(single, "sub_key").groupBy("set_id").agg(
+    shared = cut_lineage(_shared(single, "sub_key").groupBy("set_id").agg(
         F.first("n_shingles").alias("n_shingles"),
         F.collect_list(F.when(F.col("place") < groups, F.col("sub_key"))).alias("first"),
-        F.collect_list(F.when(F.col("place") >= groups, F.col("sub_key"))).alias("second"))
+        F.collect_list(F.when(F.col("place") >= groups, F.col("sub_key"))).alias("second")))
     pairs = shared.select("set_id", "n_shingles", "second", F.explode("first").alias("a")) \
                   .select("set_id", "n_shingles", "a", F.explode("second").alias("b"))
     return cut_lineage(_shared(pairs.select("set_id", "n_shingles", F.xxhash64("a", "b").alias("key")), "key"))
@@ -124,9 +125,10 @@ def _can_link(most: Column, size: Column, other_size: Column, percent: int) -> C
 def _confirm(pairs: DataFrame, sets: DataFrame, centre_bytes: int, percent: int) -> DataFrame:
     """Links a, b between the roots of the pairs (set_id, centre) whose full sets are similar enough.
 
-    The sets of the centres, ``centre_bytes`` in all, go to every task while they are small,
-    so no pair carries a whole set through a shuffle.
+    The pairs and the sets of the centres, ``centre_bytes`` in all, go to every task while
+    they are small, so no set goes through a shuffle.
     """
+    pairs = broadcast_if_small(pairs, pairs.count() * 48)
     centres = pairs.select(F.col("centre").alias("set_id")).distinct().join(sets, "set_id") \
                    .select(F.col("set_id").alias("centre"), F.col("shingles").alias("of_centre"))
     met = pairs.join(sets, "set_id").join(broadcast_if_small(centres, centre_bytes, MOST_BROADCAST), "centre")
