@@ -102,7 +102,29 @@ class BackoffModel:
         return out
 
 
-def fit_backoff(counts: Table, discount: float = 0.75, pruned: bool = False) -> BackoffModel:
+def _continuations(counts: Table) -> np.ndarray:
+    """For each n-gram, how many different letters precede it in any class; 0 where none can."""
+    lengths = counts.keys >> np.uint64(56)
+    out = np.zeros(len(counts.keys))
+    for length in range(1, ORDER):
+        longer = counts.keys[lengths == length + 1]
+        found, n = np.unique(_key(longer, length), return_counts=True)
+        out[counts.find(found)] = n
+    return out
+
+
+def fit_kneser_ney(counts: Table, discount: float = 0.75) -> BackoffModel:
+    """Class-conditional Kneser-Ney models over shared back-off counts.
+
+    N-grams that nothing precedes in their word, or that have the full length, keep the
+    counts of each class. All shorter ones count the different letters before them, over
+    the classes together.
+    """
+    shared = _continuations(counts)[:, None]
+    return fit_backoff(Table(counts.keys, np.where(shared > 0, shared, counts.values)), np.where(shared > 0, 0.75, discount))
+
+
+def fit_backoff(counts: Table, discount: float | np.ndarray = 0.75, pruned: bool = False) -> BackoffModel:
     """Kneser-Ney style absolute discounting from class-wise n-gram counts.
 
     Each class keeps its own counts for two letters and more and backs off to its shorter
@@ -128,7 +150,7 @@ def fit_backoff(counts: Table, discount: float = 0.75, pruned: bool = False) ->
         total = np.stack([np.bincount(inverse, n[:, c], minlength=len(contexts)) for c in range(classes)], axis=1)
         if pruned:
             total = counts.values[counts.find(contexts)]
-        kept = np.maximum(n - discount, 0)
+        kept = np.maximum(n - (discount[rows] if isinstance(discount, np.ndarray) else discount), 0)
         left = total - np.stack([np.bincount(inverse, kept[:, c], minlength=len(contexts)) for c in range(classes)], axis=1)
         # A class that never saw a context leaves everything to the shorter one.
         left = np.where(total > 0, left / np.maximum(total, 1e-300), 1.0)

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doclens.llm.letters import BackoffModel, Table, class_counts, collect_table, fit_backoff, packed_letters, sample_by_class
+from doclens.llm.letters import BackoffModel, Table, class_counts, collect_table, fit_kneser_ney, packed_letters, sample_by_class
 from doclens.llm.words import ALPHANUMERIC, blocks, split_words
 from doclens.session import broadcast_if_small
 
@@ -29,7 +30,7 @@ DISCOUNT = 3.0
 CHANCE = 3.0
 TOXIC_FROM = 0.3
 #: Texts handled at once. Each distinct word in them is judged once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 1 << 20
 
 
 @dataclass
@@ -39,6 +40,8 @@ class ToxicityModel:
     letters: BackoffModel
     slope: float = 1.0
     middle: float = 0.0
+    #: Documents of the rarer label that it was fitted on.
+    fitted_on: int = 0
 
 
 def toxic_evidence(texts: pa.Array, letters: BackoffModel) -> np.ndarray:
@@ -55,9 +58,8 @@ def toxic_evidence(texts: pa.Array, letters: BackoffModel) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0)
 
 
-def evidence(spark: SparkSession, text: Column, letters: BackoffModel) -> Column:
-    shared = spark.sparkContext.broadcast(letters)
-
+def evidence(text: Column, shared: Broadcast) -> Column:
+    """The evidence in a text column by a letter model that every executor has."""
     @F.arrow_udf(T.DoubleType())
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array(toxic_evidence(texts, shared.value))
@@ -107,16 +109,22 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = MOST_LABEL
     sample = documents.select("doc_id", "text").join(broadcast_if_small(chosen, 3 * most * 40), "doc_id").drop("doc_id").persist()
     try:
         counts = collect_table(class_counts(sample.withColumn("class", 2 * F.col("half") + F.col("toxic"))), 4)
-        halves = [fit_backoff(Table(counts.keys, counts.values[:, 2 * h:2 * h + 2]), DISCOUNT) for h in (0, 1)]
-        judged = sample.select("toxic", F.when(F.col("half") == 0, evidence(spark, F.col("text"), halves[1]))
-                               .otherwise(evidence(spark, F.col("text"), halves[0])).alias("x")).toArrow()
+        halves = [fit_kneser_ney(Table(counts.keys, counts.values[:, 2 * h:2 * h + 2]), DISCOUNT) for h in (0, 1)]
+        shared = [spark.sparkContext.broadcast(model) for model in halves]
+        # Each half's texts are judged by the other half's model.
+        judged = pa.concat_tables(sample.filter(F.col("half") == 1 - h).select("toxic", evidence(F.col("text"), shared[h]).alias("x")).toArrow()
+                                  for h in (0, 1))
+        for model in shared:
+            model.destroy()
     finally:
         sample.unpersist()
     slope, middle = _fit_curve(judged["x"].to_numpy(), judged["toxic"].to_numpy() > 0, share)
     both = Table(counts.keys, counts.values[:, :2] + counts.values[:, 2:])
-    return ToxicityModel(fit_backoff(both, DISCOUNT), slope, middle)
+    toxic = int((judged["toxic"].to_numpy() > 0).sum())
+    return ToxicityModel(fit_kneser_ney(both, DISCOUNT), slope, middle, min(toxic, len(judged) - toxic))
 
 
 def toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
     """Score of a text column from 0 to 1, higher where toxic is likelier; null and empty texts get a low one."""
-    return 1 / (1 + F.exp(-(evidence(spark, text, model.letters) - model.middle) * model.slope))
+    shared = spark.sparkContext.broadcast(model.letters)
+    return 1 / (1 + F.exp(-(evidence(text, shared) - model.middle) * model.slope))
