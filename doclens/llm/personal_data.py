@@ -10,9 +10,9 @@ Kinds, in this order where they start together:
 * ip: four dotted numbers of at most 255
 * card: 12 to 19 digits with single spaces or hyphens between, passing the Luhn test
 * phone: ``+`` and 9 to 15 digits with spaces, dots, hyphens or brackets between
-* account: an IBAN with right check digits, or digits after a word like "account"
+* account: an IBAN with right check digits, or digits after a word like "account", also in groups of four
 * login: user name and password in a url
-* secret: the value after a word like "password", or a cloud access key
+* secret: the value after a word like "password", quoted or not, or a cloud access key
 
 Spans of one kind never overlap; of different kinds they may.
 """
@@ -28,13 +28,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from doclens.llm.words import blocks
+
 KINDS = ("email", "ip", "card", "phone", "account", "login", "secret")
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("kind", T.StringType()),
                                   T.StructField("end", T.LongType())]))
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
 
 ACCOUNT_WORDS = ("iban", "account", "acct", "konto", "cuenta", "compte")
-SECRET_WORDS = ("password", "passwd", "passwort", "secret", "api_key", "apikey", "token")
+SECRET_WORDS = ("password", "passwd", "passwort", "secret", "api_key", "api-key", "apikey", "apiKey", "token")
 KEY_STARTS = ("AKIA", "ASIA")
 #: Characters of an IBAN in the countries that use it most; others are found by their check digits alone.
 IBAN_LENGTHS = {"AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18, "FR": 27,
@@ -49,10 +51,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[ :#]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 _CAPITALS = re.compile(r"[A-Z0-9]+")
-_ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#|:)){0,3} ?([0-9][0-9-]{5,18}[0-9])(?![0-9])")
-_LOGIN = re.compile(r"[^\s/@:?#]{1,64}:[^\s/@?#]{1,128}(?=@)")
-_ASSIGNED = re.compile(r" {0,2}[=:] {0,2}")
-_VALUE = re.compile(r"[^\s\"',;]{4,}")
+_ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#|:)){0,3} ?([0-9]{4}(?: [0-9]{4}){1,4}(?: [0-9]{1,3})?|[0-9][0-9-]{5,18}[0-9])(?![0-9])")
+_LOGIN = re.compile(r"[^\s/@:?#]++:[^\s/@?#]++(?=@)")
+# A word may be quoted, as in JSON, and so may its value, which then ends at the same quote.
+_ASSIGNED = re.compile(r"(?:[_-]?[Kk][Ee][Yy])?[\"']? {0,2}(?:=>|[=:]) {0,2}")
+_QUOTED = re.compile(r"\"((?:\\.|[^\"\\\r\n]){4,}+)\"|'((?:\\.|[^'\\\r\n]){4,}+)'")
+_VALUE = re.compile(r"[\"']?([^\s\"',;]{4,})")
 _KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 
@@ -70,6 +74,9 @@ def _anchors() -> ahocorasick.Automaton:
                 found.add_word(spelling, kind)
     for start in KEY_STARTS:
         found.add_word(start, "key")
+    for country in IBAN_LENGTHS:
+        for digit in "0123456789":
+            found.add_word(country + digit, "iban")
     found.make_automaton()
     return found
 
@@ -144,8 +151,13 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
                 add("login", match.start(), match.end())
         elif anchor == "secret":
             # A word inside the last value starts none: each value is read once, however long it is.
-            if (sign := _ASSIGNED.match(text, at + 1)) and sign.end() >= ends["secret"] and (match := _VALUE.match(text, sign.end())):
-                add("secret", match.start(), match.end())
+            if (sign := _ASSIGNED.match(text, at + 1)) and sign.end() >= ends["secret"]:
+                if match := _QUOTED.match(text, sign.end()) or _VALUE.match(text, sign.end()):
+                    add("secret", *match.span(match.lastindex))
+        elif anchor == "iban":
+            # Without a word before it, an IBAN must stand by itself.
+            if (at < 3 or not text[at - 3].isalnum()) and (iban := _find_iban(text, at - 2)):
+                add("account", *iban)
         elif match := _KEY.match(text, at + 1):
             add("secret", at - 3, match.end())
     spans.sort(key=lambda span: (span[0], KINDS.index(span[1])))
@@ -164,7 +176,7 @@ def redact(text: str) -> str:
 
 @F.arrow_udf(SPANS)
 def _spans(texts: pa.Array) -> pa.Array:
-    return pa.array((_found(text.as_py()) for text in texts), _SPAN_TYPE)
+    return pa.array((_found(text.as_py()) for part in blocks(texts) for text in part), _SPAN_TYPE)
 
 
 def _found(text: str | None) -> list[dict]:
@@ -173,7 +185,8 @@ def _found(text: str | None) -> list[dict]:
 
 @F.arrow_udf(T.StringType())
 def _redacted(texts: pa.Array) -> pa.Array:
-    return pa.array((text and redact(text) for text in (value.as_py() for value in texts)), pa.string())
+    values = (value.as_py() for part in blocks(texts) for value in part)
+    return pa.array((text and redact(text) for text in values), pa.string())
 
 
 def personal_data(text: Column) -> Column:

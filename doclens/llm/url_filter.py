@@ -45,7 +45,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     """
     rules = (rules.select(F.lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
                   .filter("host <> ''").distinct())
-    size = rules.agg(F.count(F.lit(1)), F.collect_set(F.length("path"))).first()
+    size = rules.agg(F.count(F.lit(1)), F.collect_set(F.length("path")), F.max(F.size(F.split("host", r"\.")))).first()
     # Only path starts as long as some rule's path can match; their number is bounded by a url's length.
     lengths = F.array(*[F.lit(n) for n in sorted(size[1])]) if size[1] else F.array().cast("array<int>")
     known = rules.select(
@@ -58,7 +58,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     rows = pages.select(F.monotonically_increasing_id().alias("_row"), F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_page"),
                         host_of(F.col(url)).alias("_host"), path_of(F.col(url)).alias("_path"))
-    labels = F.split("_host", r"\.")
+    # Nor can host suffixes of more labels than some rule's host.
+    labels = F.split(F.substring_index("_host", ".", -(size[2] or 1)), r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
                            lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.transform(F.filter(lengths, lambda n: n <= F.length("_path")),

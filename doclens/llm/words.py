@@ -66,7 +66,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(texts: pa.Array, max_bytes: int = MAX_BYTES) -> Iterator[pa.Array]:
-    """Slices of the column of about ``max_bytes`` of text each, in order."""
+    """Slices of the column of about ``max_bytes`` of text each, in order.
+
+    When they are done, memory that Arrow keeps for later goes back to the system: a worker
+    process may wait for long, next to others, until it gets more to do.
+    """
     _, offsets = utf8(texts)
     at = 0
     while at < len(texts):
@@ -74,6 +78,7 @@ def blocks(texts: pa.Array, max_bytes: int = MAX_BYTES) -> Iterator[pa.Array]:
         end = min(max(end, at + 1), len(texts))
         yield texts.slice(at, end - at)
         at = end
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
