@@ -2,7 +2,12 @@
 
 Each stage takes (spark, docs, folder) and returns the documents that go on, with all their
 columns; the last one adds how often the mix takes each. ``run`` writes every stage's
-result to the shared scratch folder, so a lost executor costs no more than one stage.
+result to the shared scratch folder, so a lost executor costs no more than one stage, and
+deletes it once the next one is written.
+
+Documents have doc_id, text and source; further columns are passed on. Null and empty texts
+aren't toxic, copies or contaminated, hold no personal data and take no place in the mix.
+Repeated rows count as copies of each other. Every stage makes an empty table of an empty one.
 
     python corpus_pipeline.py --input FOLDER --output MIX.parquet
 """
@@ -17,7 +22,11 @@ from pyspark.sql import functions as F
 from doclens.jobs import cli
 from doclens.llm import decontamination, mixing, near_duplicates, personal_data, toxicity
 from doclens.llm.queries import read_table
-from doclens.session import broadcast_if_small, cut_lineage, scratch_path
+from doclens.session import broadcast_if_small, cut_lineage, discard_scratch, scratch_path
+
+
+#: Documents of each label that it takes to reject any.
+FEWEST_LABELLED = 10
 
 
 def _without(docs: DataFrame, dropped: DataFrame, columns: dict) -> DataFrame:
@@ -28,8 +37,13 @@ def _without(docs: DataFrame, dropped: DataFrame, columns: dict) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that aren't scored as toxic; the model learns from the folder's labels."""
+    """Documents that aren't scored as toxic; the model learns from the folder's labels.
+
+    With fewer than ``FEWEST_LABELLED`` documents of either label there is no telling, and all stay.
+    """
     model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"))
+    if model.fitted_on < FEWEST_LABELLED:
+        return docs
     return docs.filter(toxicity.toxicity(spark, F.col("text"), model) < toxicity.TOXIC_FROM)
 
 
@@ -56,11 +70,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind, and n_chars set anew where it was."""
-    changed = docs.withColumn("_redacted", personal_data.redact_personal_data(F.col("text")))
+    pairs = docs.select(F.struct(*docs.columns).alias("doc"), personal_data.redact_personal_data(F.col("text")).alias("redacted"))
+    new = {"text": F.col("redacted")}
     if "n_chars" in docs.columns:
-        length = F.char_length("_redacted").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.col("_redacted") != F.col("text"), length).otherwise(F.col("n_chars")))
-    return changed.withColumn("text", F.col("_redacted")).select(docs.columns)
+        length = F.char_length("redacted").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("redacted") != F.col("doc.text"), length).otherwise(F.col("doc.n_chars"))
+    return pairs.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -79,11 +94,14 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """The training mix of the folder's documents."""
-    docs = read_table(spark, folder, "documents")
+    docs, last = read_table(spark, folder, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, f"corpus-{name}")
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
+        if last:
+            discard_scratch(spark, last)
+        last = path
     return docs
 
 
