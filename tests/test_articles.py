@@ -13,7 +13,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from doclens.jobs import classify_by_tuned_tree, compare_classifiers, prepare_features
+from doclens.jobs import classify_by_tuned_tree, compare_classifiers, prepare_features, svm_on_word_bags
 from doclens.operators import neighbours
 from doclens.operators.mislabeled import suspicious_labels, unknown_sections
 from doclens.operators.sampling import uniform
@@ -149,6 +149,14 @@ def test_word_bag_curves(spark, sf001):
         assert all(a[1] <= b[1] and a[2] <= b[2] for a, b in zip(curve, curve[1:]))
 
 
+def test_svm_on_trained_bags(spark, sf0001, tmp_dir):
+    svm_on_word_bags.main(["--articles", f"{sf0001}/articles.parquet", "--output", tmp_dir])
+    predictions = spark.read.parquet(os.path.join(tmp_dir, "predictions"))
+    labels = {r.label for r in LabeledCorpus(read_table(spark, sf0001, "articles")).labels.collect()}
+    assert predictions.count() > 0 and {r.prediction for r in predictions.collect()} <= labels
+    assert {r.label for r in spark.read.parquet(os.path.join(tmp_dir, "curves")).collect()} == labels
+
+
 def test_comparison_writes_curves(spark, sf0001, tmp_dir):
     compare_classifiers.main(["--articles", f"{sf0001}/articles.parquet", "--word-vectors", f"{sf0001}/word_vectors.parquet", "--output", tmp_dir])
     models = {r.model for r in spark.read.parquet(os.path.join(tmp_dir, "metrics")).collect()}
