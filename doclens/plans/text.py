@@ -344,12 +344,23 @@ def approx_document_length_quantiles(spark: SparkSession, base_dir: str,
 # Change over time
 
 
-def publication_months(publications: DataFrame) -> DataFrame:
-    """doc_id and month: the first day of the UTC month of each article's earliest publication."""
+def publication_days(publications: DataFrame) -> DataFrame:
+    """doc_id and day: the UTC day of each article's earliest publication."""
     # Counted in whole days since 1970, so the session's time zone doesn't matter.
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("first") / 86400).cast("int"))
-    return (publications.groupBy("doc_id").agg(F.min("published_at").alias("first"))
-                        .select("doc_id", F.trunc(day, "month").alias("month")))
+    return publications.groupBy("doc_id").agg(F.min("published_at").alias("first")).select("doc_id", day.alias("day"))
+
+
+def publication_months(publications: DataFrame) -> DataFrame:
+    """doc_id and month: the first day of the UTC month of each article's earliest publication."""
+    return publication_days(publications).select("doc_id", F.trunc("day", "month").alias("month"))
+
+
+def dated_sections(articles: DataFrame, publications: DataFrame, unit: str) -> DataFrame:
+    """doc_id, title, text, section and ``unit``: labeled articles with their trimmed section and the first
+    day of the UTC week or month of their earliest publication; articles without one are left out."""
+    dates = publication_days(publications).filter("day IS NOT NULL").select("doc_id", F.trunc("day", unit).alias(unit))
+    return C.labeled_corpus(articles).join(dates, "doc_id").select("doc_id", "title", "text", trim_control("category").alias("section"), unit)
 
 
 def build_monthly_clouds(lc: LabeledCorpus, publications: DataFrame, k: int = 100, ratio: float = 0.02) -> DataFrame:
