@@ -71,9 +71,14 @@ class LabeledCorpus:
         broadcast while the vocabulary is small)."""
         return FT.known_term_counts(self.doc_terms, self.ranked, self.v_size)
 
+    @cached_property
+    def saved_features(self) -> DataFrame:
+        """``term_features``, persisted for jobs that read them in every step."""
+        return self.term_features().persist(StorageLevel.MEMORY_AND_DISK)
+
     def release(self) -> None:
         """Free what the corpus has persisted."""
-        for name in ("doc_terms", "ranked"):
+        for name in ("saved_features", "doc_terms", "ranked"):
             if name in self.__dict__:
                 self.__dict__.pop(name).unpersist()
 
