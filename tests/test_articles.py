@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ def test_nearest_articles_equal_brute_force(spark, monkeypatch, per_cell, block)
         assert [float(units[i] @ units[j]) for j in related] == pytest.approx(best, abs=1e-9)
 
 
+def test_open_cells_leave_in_small_batches():
+    rng = np.random.default_rng(5)
+    units, centres = (neighbours.unit_rows(rng.normal(size=(n, 8))) for n in (1000, 50))
+    queries = pa.RecordBatch.from_arrays([pa.array(range(1000)), neighbours.as_lists(units), pa.array([7] * 1000, pa.int32()),
+                                          pa.array([-2.0] * 1000)], ["doc_id", "unit", "cell", "least"])
+    found = list(neighbours._open_cells(iter([queries]), centres, np.zeros(50)))
+    assert max(map(len, found)) <= neighbours.PAIRS
+    pairs = [(i, c) for b in found for i, c in zip(b["doc_id"].to_pylist(), b["cell"].to_pylist())]
+    assert sorted(pairs) == [(i, c) for i in range(1000) for c in range(50) if c != 7]
+    assert all(np.allclose(neighbours.matrix(b["unit"]), units[b["doc_id"].to_numpy()]) for b in found)
+
+
 def test_few_articles(spark):
     vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0])], "doc_id long, vector array<double>")
     found = neighbours.nearest_articles(vectors, vectors.select("doc_id"))
