@@ -126,3 +126,13 @@ def test_ordered_index_matches_sort(spark):
     for g in (0, 1):
         sub = sorted((r for r in rows if r[2] == g), key=lambda r: (r[1], r[0]))
         assert {r.term: r.idx for r in grouped if r.g == g} == {t: i for i, (t, _, _) in enumerate(sub)}
+
+
+def test_terms_are_counted_inside_each_article(spark):
+    docs = spark.createDataFrame([(1, "be aa", "to be or not to be", "x"), (2, None, "", "x"), (3, "aa", "aa AA b", None)],
+                                 "doc_id long, title string, text string, category string")
+    counts = C.doc_term_counts(docs, keep=["category"])
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted(
+        [(1, "x", "aa", 1), (1, "x", "be", 3), (1, "x", "not", 1), (1, "x", "or", 1), (1, "x", "to", 2), (3, None, "aa", 3)], key=str)
+    # A grouping would hold the terms of all articles of a partition at once.
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
