@@ -13,6 +13,7 @@ from doclens.operators import clustering as K
 from doclens.operators import corpus as C
 from doclens.operators import embeddings as E
 from doclens.operators import evaluation as EV
+from doclens.operators import products as P
 from doclens.plans import clustering as PC
 from doclens.plans import learners as PL
 from doclens.plans import models as PM
@@ -101,3 +102,21 @@ def test_area_is_the_same_over_any_stretches(spark):
     for stretch in (1, 2, 4, 100):
         got = {r.g: r.auc for r in EV.auc(curves, ["g"], stretch).collect()}
         assert math.isclose(got["a"], want) and got["b"] == 0.5
+
+
+@pytest.mark.parametrize("table_bytes", [0, 10 * 24, 1 << 20])
+def test_products_with_any_share_of_the_weights_broadcast(spark, monkeypatch, table_bytes):
+    monkeypatch.setattr(P, "TABLE_BYTES", table_bytes)
+    rng = np.random.default_rng(2)
+    rows = [(int(d), int(f), float(d + f)) for d in range(20) for f in rng.choice(40, 9, replace=False)]
+    weights = [(f, f * 0.5, -1.0) for f in range(40) if f % 7]
+    got = P.products(spark.createDataFrame(rows, "doc_id long, fid int, x double"), spark.createDataFrame(weights, "fid int, a double, b double"),
+                     "fid", {"a": F.col("x") * F.col("a"), "b": F.col("x") * F.col("b")}, 40)
+    want = collections.defaultdict(lambda: np.zeros(2))
+    for d, f, x in rows:
+        if f % 7:
+            want[d] += [x * f * 0.5, -x]
+    found = {r.doc_id: [r.a, r.b] for r in got.collect()}
+    assert found.keys() == want.keys() and all(np.allclose(found[d], want[d]) for d in want)
+    if 0 < table_bytes < 40 * 24:
+        assert "ResolvedHint (strategy=broadcast)" in got._jdf.queryExecution().analyzed().toString()
