@@ -7,6 +7,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from doclens.operators import clustering as K
@@ -14,6 +17,7 @@ from doclens.operators import corpus as C
 from doclens.operators import embeddings as E
 from doclens.operators import evaluation as EV
 from doclens.operators import products as P
+from doclens.operators.sparse_tree import SparseTreeClassifier
 from doclens.plans import clustering as PC
 from doclens.plans import learners as PL
 from doclens.plans import models as PM
@@ -94,6 +98,27 @@ def test_tree_on_hashed_terms_beats_the_largest_section(spark, sf001):
     assert sum(r.label == r.prediction for r in rows) / len(rows) > 1.5 * max(sizes) / sum(sizes)
 
 
+def test_sparse_tree_equals_the_dense_one(spark, tmp_dir):
+    rng = np.random.default_rng(4)
+    # Made-up counts of 60 words; three classes depend on a few of them, with some noise.
+    x = rng.poisson(0.4, (600, 60)) * 1.5
+    y = np.where(rng.random(600) < 0.1, rng.integers(0, 3, 600), (x[:, 7] > 0) + (x[:, 31] + x[:, 3] > 1.5))
+    rows = [(Vectors.sparse(60, [(i, v) for i, v in enumerate(r) if v]), float(k)) for r, k in zip(x.tolist(), y)]
+    data = spark.createDataFrame(rows, ["features", "label"]).repartition(3).cache()
+    PipelineModel([SparseTreeClassifier(maxDepth=4).fit(data)]).write().save(f"{tmp_dir}/tree")
+    found = PipelineModel.load(f"{tmp_dir}/tree").transform(data).withColumnRenamed("prediction", "found")
+    both = DecisionTreeClassifier(maxDepth=4).fit(data).transform(found).select("found", "prediction").collect()
+    assert len({r.found for r in both}) == 3 and all(r.found == r.prediction for r in both)
+
+
+def test_sparse_tree_does_not_grow_with_the_width(spark):
+    # Dense counts for this many features would not fit into memory.
+    width = 2**31 - 1
+    rows = [(Vectors.sparse(width, [i % 5, width - 1 - i % 2], [1.0, 2.0]), float(i % 2)) for i in range(40)]
+    data = spark.createDataFrame(rows, ["features", "label"])
+    assert SparseTreeClassifier().fit(data).transform(data).filter("prediction <> label").isEmpty()
+
+
 def test_area_is_the_same_over_any_stretches(spark):
     points = [(0.0, 0.0), (0.0, 0.4), (0.1, 0.4), (0.1, 0.7), (0.5, 0.9), (1.0, 1.0)]
     curves = spark.createDataFrame([("a", i, *p) for i, p in enumerate(points)] + [("b", 0, 0.0, 0.0), ("b", 1, 1.0, 1.0)],
