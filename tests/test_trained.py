@@ -16,6 +16,7 @@ from doclens.operators import clustering as K
 from doclens.operators import corpus as C
 from doclens.operators import embeddings as E
 from doclens.operators import evaluation as EV
+from doclens.operators import linear as L
 from doclens.operators import products as P
 from doclens.operators.sparse_tree import SparseTreeClassifier
 from doclens.plans import clustering as PC
@@ -39,7 +40,10 @@ def _counts(row) -> collections.Counter:
     return collections.Counter(f"{row[1] or ''} {row[2]}".split())
 
 
-def test_section_predictions_equal_plain_gradient_steps(articles):
+@pytest.mark.parametrize("many, at_once", [(99, 1), (1, 1), (1, 1 << 20)])
+def test_section_predictions_equal_plain_gradient_steps(articles, monkeypatch, many, at_once):
+    monkeypatch.setattr(L, "MANY_CLASSES", many)
+    monkeypatch.setattr(L, "AT_ONCE", at_once)
     lc = LabeledCorpus(articles)
     labels = {r.doc_id: r.label for r in lc.doc_labels().collect()}
     known = [row for row in ROWS if row[3]]
