@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from doclens.functions.text import hash_bucket, word_tokens
 from doclens.operators import corpus as C
 from doclens.plans import text as T
+from doclens.plans.tables import read_table
 from oracle import assert_same
 
 ORACLE_QUERIES = [
@@ -136,3 +137,8 @@ def test_terms_are_counted_inside_each_article(spark):
         [(1, "x", "aa", 1), (1, "x", "be", 3), (1, "x", "not", 1), (1, "x", "or", 1), (1, "x", "to", 2), (3, None, "aa", 3)], key=str)
     # A grouping would hold the terms of all articles of a partition at once.
     assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_are_dealt_out_before_texts_are_sorted(spark, sf0001):
+    plan = C.distinct_articles(read_table(spark, sf0001, "articles"))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
