@@ -142,3 +142,12 @@ def test_terms_are_counted_inside_each_article(spark):
 def test_copies_are_dealt_out_before_texts_are_sorted(spark, sf0001):
     plan = C.distinct_articles(read_table(spark, sf0001, "articles"))._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
+def test_repeated_words_are_counted_in_any_number(spark):
+    # Made-up texts: words that begin like others, digits beside letters, and one word very often.
+    texts = ["ab ab_ ab__c abc AB a_b ab1 1ab ab-ab _ __ a b ab_ caf\u00e9s", "no " * 200_000 + "not no", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("title", F.lit("No"))
+    found = {(r.doc_id, r.term): r.tf for r in C.doc_term_counts(docs).collect()}
+    first = {"ab": 4, "ab_": 2, "ab__c": 1, "abc": 1, "a_b": 1, "__": 1, "caf": 1, "no": 1}
+    assert found == {**{(0, t): n for t, n in first.items()}, (1, "no"): 200_002, (1, "not"): 1, (2, "no"): 1, (3, "no"): 1}
