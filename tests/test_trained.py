@@ -60,6 +60,15 @@ def test_section_predictions_equal_plain_gradient_steps(articles, monkeypatch, m
     assert np.allclose([r.margin for r in got], margins.max(axis=1), rtol=1e-12)
 
 
+def test_trained_vectors_and_bags_are_saved(spark):
+    tokens = spark.createDataFrame([(["warm", "cold", "dry"],)] * 9, "tokens array<string>")
+    vectors = E.train_word2vec(tokens, vector_size=4)
+    bags = E.word_bags(E.synonyms(vectors, -1.1), bag_min_size=1)
+    assert vectors.count() == 3 and {r.term for r in bags.collect()} == {"warm", "cold", "dry"}
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (vectors, bags)]
+    assert not any(step in plan for plan in plans for step in ("LocalRelation", "ExternalRDD", "Pandas"))
+
+
 def test_step_from_a_sample_of_everything_is_a_full_step(articles):
     lc = LabeledCorpus(articles)
     features, keys = PC._inputs(lc)
