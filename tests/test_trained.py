@@ -60,6 +60,23 @@ def test_section_predictions_equal_plain_gradient_steps(articles, monkeypatch, m
     assert np.allclose([r.margin for r in got], margins.max(axis=1), rtol=1e-12)
 
 
+@pytest.mark.parametrize("kept_sums, most_rows", [(1 << 20, 5), (4, 40)])
+def test_a_task_adds_up_gradients_before_they_are_shuffled(spark, monkeypatch, kept_sums, most_rows):
+    monkeypatch.setattr(L, "AT_ONCE", 1)
+    monkeypatch.setattr(L, "KEPT_SUMS", kept_sums)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        # Eight articles with all of five features, in one task.
+        docs = spark.range(8, numPartitions=1).select(F.expr("transform(sequence(0, 4), i -> struct(i AS fid, double(i + id) AS x)) AS f"),
+                                                      F.lit(1.0).alias("g0"), F.lit(-2.0).alias("g1"))
+        rows = L._sums_of_tasks(docs, [0, 1], "int").collect()
+        found = {r.fid: (r.s0, r.s1) for r in L._gradient(docs, [0, 1], "int").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert 5 <= len(rows) <= most_rows
+    assert found == {i: (28.0 + 8 * i, -56.0 - 16 * i) for i in range(5)}
+
+
 def test_trained_vectors_and_bags_are_saved(spark):
     tokens = spark.createDataFrame([(["warm", "cold", "dry"],)] * 9, "tokens array<string>")
     vectors = E.train_word2vec(tokens, vector_size=4)
