@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from doclens.jobs import classify_by_tuned_tree, compare_classifiers, prepare_features, svm_on_word_bags
-from doclens.operators import neighbours
+from doclens.operators import mislabeled, neighbours
 from doclens.operators.mislabeled import suspicious_labels, unknown_sections
 from doclens.operators.sampling import uniform
 from doclens.plans import jobs
@@ -136,6 +136,16 @@ def test_suspicious_labels_equal_separate_classifiers(spark):
     assert suspicious_labels(table, sections.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("n_frequent", [0, 1, 3, 9])
+def test_logs_of_frequent_terms_need_no_shuffle(spark, n_frequent):
+    terms = spark.createDataFrame([(d, t, d % 2) for d in range(6) for t in "abcd"], "doc_id long, term string, fold int")
+    logs = spark.createDataFrame([("a", 0, 9, 0.1), ("a", 1, 5, 0.2), ("b", 0, 5, 0.3), ("c", 1, 1, 0.4)], "term string, fold int, total long, n0 double")
+    joined = mislabeled._with_logs(terms, logs, n_frequent)
+    key = lambda r: (r.doc_id, r.term, r.fold, r.n0)
+    assert sorted(map(key, joined.collect())) == sorted(map(key, terms.join(logs, ["term", "fold"]).collect()))
+    assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) == (n_frequent > 0)
+
+
 def test_reloaded_tree_predicts_the_same(spark, sf001, tmp_dir):
     found = classify_by_tuned_tree.run(spark, read_table(spark, sf001, "articles"), tmp_dir)
     corpus = LabeledCorpus(read_table(spark, sf001, "articles"))
