@@ -63,6 +63,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_full_sets_move_only_for_pairs_that_can_link(spark):
+    # Sets 1 and 2 share 90 of 110 shingles, sets 1 and 3 share 50 of 150.
+    members = {1: range(100), 2: range(10, 110), 3: range(50, 150)}
+    sets = spark.createDataFrame([(k, list(v)) for k, v in members.items()], "set_id long, shingles array<long>") \
+                .withColumn("parities", near_duplicates._parities("shingles"))
+    pairs = spark.createDataFrame([(2, 1, 2, 1), (3, 1, 3, 1)], "set_id long, centre long, root long, centre_root long")
+    left = near_duplicates._not_ruled_out(pairs, sets, 80)
+    assert [(r.set_id, r.centre, r.centre_size) for r in left.collect()] == [(2, 1, 100)]
+    assert [tuple(r) for r in near_duplicates._confirm(pairs, sets, 80).collect()] == [(2, 1)]
+
+
 def test_contamination_equals_brute_force(spark):
     draw = random.Random(6)
     vocabulary = [f"w{i}" for i in range(40)]
